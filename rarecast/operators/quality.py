@@ -21,8 +21,8 @@ def expected_label(team: str, window: float = preset.SCORING_WINDOW_SECONDS) ->
 
 def check_flags(raw: DataFrame) -> DataFrame:
     """frame_id and one boolean per check (except duplicate_copies) for each raw row."""
-    nan = frame_source.any_nan(raw)
-    clean = frame_source.nan_to_null(raw).withColumn("_nan", nan)
+    flagged = raw.withColumn("_nan", frame_source.any_nan(raw))
+    clean = frame_source.nan_to_null(flagged)
     lo, hi = preset.BOOST_RANGE
     boost_bad = F.lit(False)
     for c in preset.PLAYER_BOOSTS:
@@ -125,12 +125,17 @@ def outcome_counts(frames: DataFrame) -> DataFrame:
         F.sum("_b").cast("long").alias("team_B_goals"), F.count_if(F.col("_known") == 0).alias("no_goal_segments"))
 
 
-def _seconds(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp")) / 1e6
+def _micros(ts: Column) -> Column:
+    return F.unix_micros(ts.cast("timestamp"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """end - start in seconds, from exact microsecond counts."""
+    return (_micros(end) - _micros(start)) / 1e6
 
 
 def late_arrivals(frames: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
-    lag = _seconds(F.col("arrived_at")) - _seconds(F.col("frame_ts"))
+    lag = seconds_between(F.col("frame_ts"), F.col("arrived_at"))
     return (frames.withColumn("_lag", lag).groupBy(F.to_date("frame_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("frames"), F.count_if(F.col("_lag") > late_seconds).alias("late_frames"),
                  F.max("_lag").alias("max_lag_seconds"))
@@ -156,7 +161,7 @@ def recording_gaps(frames: DataFrame, gap_seconds: float = 5.0, bucket_seconds:
     ends = ends.withColumn("_before", F.lag("_last").over(Window.partitionBy("match_id").orderBy("_b")))
     ts = ts.join(ends.select("match_id", "_b", "_before"), on=["match_id", "_b"])
     prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    gap = _seconds(F.col("frame_ts")) - _seconds(prev)
+    gap = seconds_between(prev, F.col("frame_ts"))
     return (ts.withColumn("_gap", gap).where(F.col("_gap") > gap_seconds)
             .select("match_id", prev.alias("gap_start"), F.col("frame_ts").alias("gap_end"),
                     F.col("_gap").alias("gap_seconds")))
