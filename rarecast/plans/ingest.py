@@ -14,11 +14,7 @@ def ingest_frame_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the raw export lines: write the typed table and the quarantine, return the long view."""
     lines = frame_source.read_table(spark, data_dir, "frame_csv_lines")
     paths = csv_lines.load(lines, out_dir or scratch_path(spark, "csv_load"))
-    typed = spark.read.parquet(paths["frames"])
-    from pyspark.sql import functions as F
-
-    values = F.array(*[F.col(f) for f in csv_lines.FIELDS])
-    return csv_lines.long_values(typed.select("file_name", "line_no", values.alias("values")))
+    return csv_lines.typed_long_values(spark.read.parquet(paths["frames"]))
 
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,24 +42,36 @@ def _clean_field(f: Column) -> Column:
     return F.when((t == "") | (F.lower(t) == "nan"), F.lit(None).cast("string")).otherwise(t)
 
 
-def _idx(name: str) -> int:
-    return FIELDS.index(name) + 1
+# One field after trimming spaces and tabs and one pair of double quotes:
+# empty, "nan" in any case, or a signed decimal number with optional exponent.
+_VALUE = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[nN][aA][nN])?"
+_FIELD = r'[ \t]*(?:"[ \t]*' + _VALUE + r'[ \t]*"|' + _VALUE + r")[ \t]*"
+# A line whose every field passes, for lines already known to have 61 fields.
+NUMERIC_LINE = "^" + _FIELD + "(?:," + _FIELD + ")*$"
+CHECKED = ("game_num", "event_id", "team_scoring_next", preset.LABEL_A, preset.LABEL_B, "player_scoring_next")
+
+
+def _value(raw: Column, name: str) -> Column:
+    return _clean_field(F.try_element_at(raw, F.lit(FIELDS.index(name) + 1))).try_cast("double")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with ``reason`` (NULL when it loads) and ``values`` (61 doubles).
+    """Every data line with its raw fields (``_raw``) and ``reason`` (NULL when it loads).
 
-    Header and blank lines are dropped here.
+    Header and blank lines are dropped here. The number rule is one regular
+    expression over the whole line, and only the six fields the key and
+    code rules read are cast, so the parse stays a small generated-code stage.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     df = lines.withColumn("_text", text).where((F.col("_text") != HEADER) & ~F.col("_text").rlike(BLANK))
     df = df.withColumn("_raw", F.split(F.col("_text"), ",", -1))
-    df = df.withColumn("_f", F.transform("_raw", _clean_field))
-    bad_num = F.exists("_f", lambda x: x.isNotNull() & ~x.rlike(NUMBER))
-    df = df.withColumn("values", F.transform("_f", lambda x: x.try_cast("double")))
+    checked = {name: _value(F.col("_raw"), name) for name in CHECKED}
+    df = df.select(*lines.columns, "_raw", F.size("_raw").alias("_size"),
+                   F.col("_text").rlike(NUMERIC_LINE).alias("_numeric"),
+                   *[e.alias(f"_k_{n}") for n, e in checked.items()])
 
     def v(name: str) -> Column:
-        return F.try_element_at(F.col("values"), F.lit(_idx(name)))
+        return F.col(f"_k_{name}")
 
     def whole(c: Column) -> Column:
         return c.isNotNull() & (c == F.floor(c))
@@ -70,11 +82,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         code_bad = code_bad | (v(name).isNotNull() & ~v(name).isin(0.0, 1.0))
     psn = v("player_scoring_next")
     code_bad = code_bad | (psn.isNotNull() & ~(whole(psn) & psn.between(0, 5)))
-    reason = (F.when(F.size("_raw") != len(FIELDS), F.lit("field_count"))
-              .when(bad_num, F.lit("bad_number"))
+    reason = (F.when(F.col("_size") != len(FIELDS), F.lit("field_count"))
+              .when(~F.col("_numeric"), F.lit("bad_number"))
               .when(key_bad, F.lit("missing_key"))
               .when(code_bad, F.lit("bad_code")))
-    return df.withColumn("reason", reason).drop("_text", "_raw", "_f")
+    return df.select(*lines.columns, "_raw", reason.alias("reason"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -83,24 +95,31 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def loaded_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines with their 61 values; identical lines of a file load once, at the smallest line_no."""
+    """Accepted lines with their raw fields; identical lines of a file load once, at the smallest line_no."""
     ok = parse_lines(lines).where(F.col("reason").isNull())
-    # Identical lines parse to identical values: a hash aggregate keeps the first line number.
-    return ok.groupBy("file_name", "line").agg(F.min("line_no").alias("line_no"), F.first("values").alias("values")
-                                               ).select("file_name", "line_no", "values")
+    # Identical lines have identical fields: a hash aggregate keeps the first line number.
+    return ok.groupBy("file_name", "line").agg(F.min("line_no").alias("line_no"), F.first("_raw").alias("_raw")
+                                               ).select("file_name", "line_no", "_raw")
 
 
 def typed_frames(loaded: DataFrame) -> DataFrame:
     """Wide typed table: file_name, line_no and one double column per field."""
-    return loaded.select("file_name", "line_no",
-                         *[F.element_at("values", i + 1).alias(name) for i, name in enumerate(FIELDS)])
+    return loaded.select("file_name", "line_no", *[_value(F.col("_raw"), name).alias(name) for name in FIELDS])
 
 
 def long_values(loaded: DataFrame) -> DataFrame:
     """One row per loaded line and field: file_name, line_no, field, value."""
     names = F.array(*[F.lit(n) for n in FIELDS])
-    return loaded.select("file_name", "line_no", F.posexplode("values").alias("_i", "value")).select(
-        "file_name", "line_no", F.element_at(names, F.col("_i") + 1).alias("field"), "value")
+    return loaded.select("file_name", "line_no", F.posexplode("_raw").alias("_i", "_s")).select(
+        "file_name", "line_no", F.element_at(names, F.col("_i") + 1).alias("field"),
+        _clean_field(F.col("_s")).try_cast("double").alias("value"))
+
+
+def typed_long_values(typed: DataFrame) -> DataFrame:
+    """The long form of a written typed table."""
+    arr = F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).alias("value")) for n in FIELDS])
+    return typed.select("file_name", "line_no", F.explode(arr).alias("_s")).select(
+        "file_name", "line_no", "_s.field", "_s.value")
 
 
 def load(lines: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:

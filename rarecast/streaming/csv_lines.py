@@ -36,8 +36,4 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: s
 
 def read_loaded(spark: SparkSession, out_dir: str) -> DataFrame:
     """The loaded lines in long form (file_name, line_no, field, value)."""
-    typed = spark.read.parquet(f"{out_dir}/frames").drop("epoch")
-    from pyspark.sql import functions as F
-
-    values = F.array(*[F.col(f) for f in csv_lines.FIELDS])
-    return csv_lines.long_values(typed.select("file_name", "line_no", values.alias("values")))
+    return csv_lines.typed_long_values(spark.read.parquet(f"{out_dir}/frames").drop("epoch"))
