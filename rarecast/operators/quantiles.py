@@ -11,7 +11,9 @@ method here needs three passes over the input and only small tables:
    give the value at each wanted rank.
 
 Quantiles interpolate linearly between sorted values at the 0-based
-position (n - 1) p, like ``percentile`` and NumPy's default.
+position (n - 1) p, like ``percentile`` and NumPy's default. When every
+group has few distinct values (checked with an approximate distinct count
+first), one ``percentile`` aggregate gives the same answer in one pass.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 
 # Equal-width buckets per group in the second pass.
 BUCKETS = 4096
+# Groups with at most this many distinct values (approximately counted) use
+# Spark's exact ``percentile``, whose buffer then holds a bounded value map.
+PERCENTILE_MAX_DISTINCT = 100_000
 
 
 def unpivot_values(df: DataFrame, columns: Sequence[str], name: str = "feature", value: str = "value",
@@ -34,7 +39,7 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], name: str = "feature",
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = BUCKETS) -> DataFrame:
+                    buckets: int = BUCKETS, percentile_max_distinct: int = PERCENTILE_MAX_DISTINCT) -> DataFrame:
     """(by..., p, value) with exact interpolated quantiles of non-NULL ``value``.
 
     Groups with no value are absent. The number of groups must be modest
@@ -42,6 +47,12 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     """
     by = list(by)
     rows = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    distinct = rows.groupBy(*by).agg(F.approx_count_distinct("_v", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+    if distinct is not None and distinct <= percentile_max_distinct:
+        probs_list = [float(p) for p in probs]
+        q = rows.groupBy(*by).agg(F.percentile("_v", probs_list).alias("_q"))
+        return q.select(*by, F.posexplode("_q").alias("_i", value)).select(
+            *by, F.element_at(F.array(*[F.lit(p) for p in probs_list]), F.col("_i") + 1).alias("p"), value)
     stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                                   F.max("_v").alias("_hi"))
     span = F.col("_hi") - F.col("_lo")

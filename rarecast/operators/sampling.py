@@ -65,9 +65,12 @@ def _per_class(label: str, values: Mapping, default=None) -> Column:
 
 
 def stratified_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 42,
-                      salt: str = "sample") -> DataFrame:
-    """Exactly ``n`` rows keeping the class ratio of ``label``; fails if n exceeds the rows."""
-    quotas = proportional_quotas(class_counts(df, label), n)
+                      salt: str = "sample", counts: Mapping | None = None) -> DataFrame:
+    """Exactly ``n`` rows keeping the class ratio of ``label``; fails if n exceeds the rows.
+
+    ``counts`` (rows per class) may be passed when already known.
+    """
+    quotas = proportional_quotas(counts or class_counts(df, label), n)
     ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank")
     return ranked.where(F.col("_rank") <= _per_class(label, quotas, 0)).drop("_rank")
 
@@ -87,22 +90,22 @@ def split_sizes(counts: Mapping, test_share: float) -> tuple[dict, int]:
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: int = 42,
-                     salt: str = "split", split_col: str = "split") -> DataFrame:
+                     salt: str = "split", split_col: str = "split", counts: Mapping | None = None) -> DataFrame:
     """Add ``split`` ('train' or 'test'): exact sizes, same class ratio on both sides."""
-    train_quotas, _ = split_sizes(class_counts(df, label), test_share)
+    train_quotas, _ = split_sizes(counts or class_counts(df, label), test_share)
     ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank")
     side = F.when(F.col("_rank") <= _per_class(label, train_quotas, 0), F.lit("train")).otherwise(F.lit("test"))
     return ranked.withColumn(split_col, side).drop("_rank")
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42,
-                     salt: str = "folds", fold_col: str = "fold") -> DataFrame:
+                     salt: str = "folds", fold_col: str = "fold", counts: Mapping | None = None) -> DataFrame:
     """Add ``fold`` (1..k), class-balanced: folds differ by at most one row overall and per class.
 
     Ranks within each class are dealt round-robin, each class starting where
     the previous one stopped.
     """
-    counts = class_counts(df, label)
+    counts = counts or class_counts(df, label)
     offsets, run = {}, 0
     for c in sorted(counts, key=_sort_key):
         offsets[c] = run
@@ -132,10 +135,11 @@ def grouped_split(df: DataFrame, group: str, test_share: float = 0.2, seed: int
     return df.join(sides, on=group, how="inner")
 
 
-def draw_or_all(df: DataFrame, label: str, key: str, n: int, seed: int = 42) -> DataFrame:
-    """A stratified sample of ``n`` rows, or every row when there are no more than ``n``."""
-    total = df.count()
-    if n >= total:
-        return df
-    return stratified_sample(df, label, key, n, seed)
+def draw_or_all(df: DataFrame, label: str, key: str, n: int, seed: int = 42,
+                counts: Mapping | None = None) -> tuple[DataFrame, dict]:
+    """A stratified sample of ``n`` rows, or every row when there are no more; with its class counts."""
+    counts = dict(counts or class_counts(df, label))
+    if n >= sum(counts.values()):
+        return df, counts
+    return stratified_sample(df, label, key, n, seed, counts=counts), proportional_quotas(counts, n)
 

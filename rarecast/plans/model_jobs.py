@@ -39,7 +39,8 @@ def median_impute_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _imputed_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = modeling.labelled_inputs(spark, data_dir).checkpoint(eager=True)
+    df = modeling.labelled_inputs(spark, data_dir)
+    df = df.repartition(max(1, spark.sparkContext.defaultParallelism), preset.FRAME_KEY).checkpoint(eager=True)
     return MedianImputer.fit(df, INPUTS).transform(df)
 
 
@@ -104,7 +105,7 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 
 def _logistic_all(spark: SparkSession, data_dir: str):
     df = _imputed_all(spark, data_dir)
-    scaled = PopulationScaler.fit(df, INPUTS).transform(df).checkpoint(eager=True)
+    scaled = PopulationScaler.fit(df, INPUTS).transform(df)
     return scaled, BalancedLogistic(INPUTS).fit(balanced_weights(scaled, "label"))
 
 
@@ -155,14 +156,20 @@ def tree_depth_search(spark: SparkSession, data_dir: str, depths=DEPTH_GRID) ->
     so each fold is fitted once at the largest depth and cut for the rest.
     """
     table = modeling.prepare(spark, data_dir).table
-    rows = []
-    for fold in range(1, preset.CV_FOLDS + 1):
-        train, test = validation.fold_parts(table, fold)
-        deep = BalancedTree(INPUTS, max_depth=max(depths)).fit(balanced_weights(train, "label"))
-        for d in depths:
-            pred = with_prediction(test, deep.truncated(d).probability())
-            r = metrics.accuracy(pred).first()
-            rows.append((int(d), fold, float(r["accuracy"])))
+
+    def task(fold):
+        def run():
+            train, test = validation.fold_parts(table, fold)
+            deep = BalancedTree(INPUTS, max_depth=max(depths)).fit(balanced_weights(train, "label"))
+            out = []
+            for d in depths:
+                r = metrics.accuracy(with_prediction(test, deep.truncated(d).probability())).first()
+                out.append((int(d), fold, float(r["accuracy"])))
+            return out
+        return run
+
+    done = validation.run_concurrently([task(f) for f in range(1, preset.CV_FOLDS + 1)])
+    rows = [r for part in done for r in part]
     res = spark.createDataFrame(rows, "max_depth int, fold int, accuracy double")
     summary = res.groupBy("max_depth").agg(F.avg("accuracy").alias("mean_accuracy"),
                                            F.stddev_pop("accuracy").alias("std_accuracy"))
@@ -174,15 +181,17 @@ def logistic_c_search(spark: SparkSession, data_dir: str, grid=C_GRID) -> DataFr
     df = _imputed_all(spark, data_dir)
     scaled = PopulationScaler.fit(df, INPUTS).transform(df)
     scaled = sampling.stratified_folds(scaled, "label", preset.FRAME_KEY, preset.CV_FOLDS, preset.SEED)
-    scaled = scaled.checkpoint(eager=True)
-    rows = []
-    for c in grid:
-        est = BalancedLogistic(INPUTS, c=c)
-        for fold in range(1, preset.CV_FOLDS + 1):
+    scaled = scaled.repartition(max(1, spark.sparkContext.defaultParallelism), preset.FRAME_KEY).checkpoint(eager=True)
+
+    def task(c, fold):
+        def run():
             train, test = validation.fold_parts(scaled, fold)
-            model = est.fit(balanced_weights(train, "label"))
+            model = BalancedLogistic(INPUTS, c=c).fit(balanced_weights(train, "label"))
             r = metrics.accuracy(with_prediction(test, model.probability())).first()
-            rows.append((float(c), fold, float(r["accuracy"])))
+            return (float(c), fold, float(r["accuracy"]))
+        return run
+
+    rows = validation.run_concurrently([task(c, f) for c in grid for f in range(1, preset.CV_FOLDS + 1)])
     res = spark.createDataFrame(rows, "c double, fold int, accuracy double")
     summary = res.groupBy("c").agg(F.avg("accuracy").alias("mean_accuracy"),
                                    F.stddev_pop("accuracy").alias("std_accuracy"))

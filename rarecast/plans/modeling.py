@@ -41,19 +41,21 @@ def prepare(spark: SparkSession, data_dir: str, sample_size: int | None = preset
     """Sample (all frames if fewer), impute, then mark the split and the folds.
 
     ``medians_from`` is 'sample' (medians over the whole sample) or 'train'
-    (over the training rows only).
+    (over the training rows only). The marked table is hash-partitioned on
+    frame_id over the session's parallelism and checkpointed once; every fit
+    reads that checkpoint.
     """
-    valid = frame_source.valid_frames(spark, data_dir)
+    inputs = features.model_inputs(frame_source.valid_frames(spark, data_dir), label=target)
+    counts = sampling.class_counts(inputs, "label")
     if sample_size is not None:
-        valid = sampling.draw_or_all(valid, target, preset.FRAME_KEY, sample_size, seed)
-    inputs = features.model_inputs(valid, label=target)
-    marked = sampling.stratified_split(inputs, "label", preset.FRAME_KEY, test_share, seed)
-    marked = sampling.stratified_folds(marked, "label", preset.FRAME_KEY, k, seed)
-    marked = marked.checkpoint(eager=True)
+        inputs, counts = sampling.draw_or_all(inputs, "label", preset.FRAME_KEY, sample_size, seed, counts=counts)
+    marked = sampling.stratified_split(inputs, "label", preset.FRAME_KEY, test_share, seed, counts=counts)
+    marked = sampling.stratified_folds(marked, "label", preset.FRAME_KEY, k, seed, counts=counts)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    marked = marked.repartition(parts, preset.FRAME_KEY).checkpoint(eager=True)
     fit_rows = marked.where(F.col("split") == "train") if medians_from == "train" else marked
     imputer = MedianImputer.fit(fit_rows, INPUTS)
-    table = imputer.transform(marked).checkpoint(eager=True)
-    return Prepared(table, imputer, table.count())
+    return Prepared(imputer.transform(marked), imputer, int(sum(counts.values())))
 
 
 @dataclass
