@@ -59,7 +59,8 @@ def player_boost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_rate_by_arena(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team A scoring rate per normalised arena, from each match's latest metadata."""
-    latest = roster.latest_versions(frame_source.read_table(spark, data_dir, "matches"))
+    matches = frame_source.read_table(spark, data_dir, "matches").select("match_id", "updated_at", "arena")
+    latest = roster.latest_versions(matches)
     arenas = latest.select("match_id", roster.arena_key(F.col("arena")).alias("arena_key"))
     valid = frame_source.valid_frames(spark, data_dir).select("match_id", preset.TARGET)
     j = valid.join(roster.broadcast_if_small(arenas), on="match_id", how="inner")

@@ -95,9 +95,13 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def valid_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All columns of the valid frames: one per frame_id, NaN as NULL, labels 0 or 1."""
-    valid, _ = split_valid(frames(spark, data_dir))
-    return valid
+    """All columns of the valid frames: one per frame_id, NaN as NULL, labels 0 or 1.
+
+    Copies are equal rows, so validating before collapsing them gives the
+    same frames and keeps invalid rows out of the de-duplication shuffle.
+    """
+    raw = nan_to_null(read_table(spark, data_dir, "game_frames"))
+    return distinct_frames(raw.where(rejection_reason().isNull()))
 
 
 def frame_view(df: DataFrame) -> DataFrame:
