@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rarecast.plans import evaluation, frames, ingest, model_jobs, profiles, reports, samples
@@ -75,3 +77,15 @@ def test_job_matches_statement(spark, sf001, name):
     actual = job(spark, sf001).toPandas()
     expected = duck(sf001).execute(SQL[name]).df()
     assert_same(actual, expected, keys, rtol=rtol, atol=max(rtol, 1e-12))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_statement_on_odd_rows(spark, data_root, name):
+    """The same comparison on the small tables with extra NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    job, keys, rtol = JOBS[name]
+    actual = job(spark, odd).toPandas()
+    expected = duck(odd).execute(SQL[name]).df()
+    assert_same(actual, expected, keys, rtol=rtol, atol=max(rtol, 1e-12))
