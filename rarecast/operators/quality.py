@@ -109,8 +109,8 @@ def match_summary(frames: DataFrame) -> DataFrame:
         F.count_if(F.col(preset.LABEL_A) == 1).alias("team_A_positives"),
         F.count_if(F.col(preset.LABEL_B) == 1).alias("team_B_positives"),
         F.avg("_speed").alias("mean_ball_speed"))
-    span = F.unix_micros(F.col("last_ts").cast("timestamp")) - F.unix_micros(F.col("first_ts").cast("timestamp"))
-    return g.select("match_id", "frames", "segments", "first_ts", "last_ts", (span / 1e6).alias("span_seconds"),
+    span = seconds_between(F.col("first_ts"), F.col("last_ts"))
+    return g.select("match_id", "frames", "segments", "first_ts", "last_ts", span.alias("span_seconds"),
                     "team_A_positives", "team_B_positives", "mean_ball_speed")
 
 
@@ -126,12 +126,13 @@ def outcome_counts(frames: DataFrame) -> DataFrame:
 
 
 def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, whatever the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """end - start in seconds, from exact microsecond counts."""
-    return (_micros(end) - _micros(start)) / 1e6
+    """end - start in seconds, from exact microsecond counts of the zone-less values."""
+    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
 
 
 def late_arrivals(frames: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
@@ -153,7 +154,7 @@ def recording_gaps(frames: DataFrame, gap_seconds: float = 5.0, bucket_seconds:
     (a small table with one row per match and bucket).
     """
     ts = frames.select("match_id", "frame_ts").distinct()
-    ts = ts.withColumn("_s", F.unix_micros(F.col("frame_ts").cast("timestamp")))
+    ts = ts.withColumn("_s", _micros(F.col("frame_ts")))
     ts = ts.withColumn("_b", F.floor(F.col("_s") / (bucket_seconds * 1_000_000)))
     w = Window.partitionBy("match_id", "_b").orderBy("_s")
     ts = ts.withColumn("_prev", F.lag("frame_ts").over(w))

@@ -84,10 +84,10 @@ def match_frame_counts(spark: SparkSession, source_dir: str, out_dir: str, check
                        max_files_per_trigger: int | None = None) -> None:
     """Frames per match and hour of recording time, updated as frames arrive, however late."""
     stream = distinct_stream(frame_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
-    agg = stream.groupBy("match_id", F.window(F.col("frame_ts").cast("timestamp"), "1 hour").alias("w")).agg(
+    agg = stream.groupBy("match_id", F.window(F.col("frame_ts"), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("frames"), F.count_if(F.col(preset.LABEL_A) == 1).alias("positives_A"),
         F.max("arrived_at").alias("last_arrival"))
-    out = agg.select("match_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "frames",
+    out = agg.select("match_id", F.col("w.start").alias("window_start"), "frames",
                      "positives_A", "last_arrival")
     q = _start(out.writeStream.foreachBatch(sinks.epoch_writer(out_dir)).outputMode("update"), checkpoint_dir)
     sinks.run_until_caught_up(q)

@@ -44,3 +44,16 @@ def test_feature_scan_reads_only_needed_columns(spark, sf0001):
     plan = physical_plan(frames.ball_speed(spark, sf0001))
     schema = re.search(r"ReadSchema: struct<(.*?)>", plan).group(1)
     assert "p0_pos_x" not in schema and "ball_vel_x" in schema
+
+
+def test_time_differences_do_not_depend_on_session_zone(spark, sf0001):
+    utc = sorted(tuple(r) for r in reports.per_match_summary(spark, sf0001).collect())
+    gaps_utc = sorted(tuple(r) for r in reports.frame_gap_report(spark, sf0001).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(tuple(r) for r in reports.per_match_summary(spark, sf0001).collect())
+        gaps_other = sorted(tuple(r) for r in reports.frame_gap_report(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other and gaps_utc == gaps_other
