@@ -40,7 +40,8 @@ def median_impute_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _imputed_all(spark: SparkSession, data_dir: str) -> DataFrame:
     df = modeling.labelled_inputs(spark, data_dir)
-    df = df.repartition(max(1, spark.sparkContext.defaultParallelism), preset.FRAME_KEY).checkpoint(eager=True)
+    parts = modeling.fit_partitions(spark, sum(sampling.class_counts(df, "label").values()))
+    df = df.repartition(parts, preset.FRAME_KEY).checkpoint(eager=True)
     return MedianImputer.fit(df, INPUTS).transform(df)
 
 
@@ -57,7 +58,7 @@ def balanced_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tree
 
 def _holdout_tree(spark: SparkSession, data_dir: str):
-    prepared = modeling.prepare(spark, data_dir, sample_size=None)
+    prepared = modeling.prepare(spark, data_dir, sample_size=None, k=None)
     train = prepared.table.where(F.col("split") == "train")
     return prepared, BalancedTree(INPUTS).fit(balanced_weights(train, "label"))
 
@@ -181,7 +182,7 @@ def logistic_c_search(spark: SparkSession, data_dir: str, grid=C_GRID) -> DataFr
     df = _imputed_all(spark, data_dir)
     scaled = PopulationScaler.fit(df, INPUTS).transform(df)
     scaled = sampling.stratified_folds(scaled, "label", preset.FRAME_KEY, preset.CV_FOLDS, preset.SEED)
-    scaled = scaled.repartition(max(1, spark.sparkContext.defaultParallelism), preset.FRAME_KEY).checkpoint(eager=True)
+    scaled = scaled.checkpoint(eager=True)
 
     def task(c, fold):
         def run():
@@ -201,7 +202,7 @@ def logistic_c_search(spark: SparkSession, data_dir: str, grid=C_GRID) -> DataFr
 # ---------------------------------------------------------------- hold-out run
 
 def _holdout(spark: SparkSession, data_dir: str):
-    prepared = modeling.prepare(spark, data_dir)
+    prepared = modeling.prepare(spark, data_dir, k=None)
     fitted = modeling.fit_models(prepared)
     return prepared, fitted, modeling.holdout_scores(prepared, fitted)
 
@@ -286,7 +287,7 @@ def batch_score_frames(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     out_dir = out_dir or scratch_path(spark, "batch_scores")
     if models_dir is None:
-        prepared = modeling.prepare(spark, data_dir)
+        prepared = modeling.prepare(spark, data_dir, k=None)
         fitted = modeling.fit_models(prepared)
         models_dir = modeling.save_models(spark, prepared, fitted, f"{out_dir}/models")
     imputer, fitted = modeling.load_models(spark, models_dir)

@@ -26,6 +26,18 @@ def labelled_inputs(spark: SparkSession, data_dir: str, target: str = preset.TAR
     return features.model_inputs(frame_source.valid_frames(spark, data_dir), label=target)
 
 
+def fit_partitions(spark: SparkSession, rows: int, small: int = 25_000, large: int = 1_000_000) -> int:
+    """Partitions for a table that many fits will read.
+
+    Small tables get about ``small`` rows per partition (each MLlib iteration
+    is one job, so idle tasks only add scheduling); large ones at least the
+    session's parallelism and at most about ``large`` rows per partition.
+    """
+    by_small = max(1, -(-rows // small))
+    by_large = max(spark.sparkContext.defaultParallelism, -(-rows // large))
+    return min(by_small, by_large)
+
+
 @dataclass
 class Prepared:
     """frame_id, imputed inputs, label, split and fold, with the fitted medians."""
@@ -37,21 +49,22 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str, sample_size: int | None = preset.SAMPLE_SIZE,
             seed: int = preset.SEED, target: str = preset.TARGET, test_share: float = preset.TEST_SHARE,
-            k: int = preset.CV_FOLDS, medians_from: str = "sample") -> Prepared:
+            k: int | None = preset.CV_FOLDS, medians_from: str = "sample") -> Prepared:
     """Sample (all frames if fewer), impute, then mark the split and the folds.
 
     ``medians_from`` is 'sample' (medians over the whole sample) or 'train'
-    (over the training rows only). The marked table is hash-partitioned on
-    frame_id over the session's parallelism and checkpointed once; every fit
-    reads that checkpoint.
+    (over the training rows only); ``k=None`` skips the folds. The marked
+    table is hash-partitioned on frame_id (``fit_partitions``) and
+    checkpointed once; every fit reads that checkpoint.
     """
     inputs = features.model_inputs(frame_source.valid_frames(spark, data_dir), label=target)
     counts = sampling.class_counts(inputs, "label")
     if sample_size is not None:
         inputs, counts = sampling.draw_or_all(inputs, "label", preset.FRAME_KEY, sample_size, seed, counts=counts)
     marked = sampling.stratified_split(inputs, "label", preset.FRAME_KEY, test_share, seed, counts=counts)
-    marked = sampling.stratified_folds(marked, "label", preset.FRAME_KEY, k, seed, counts=counts)
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    if k:
+        marked = sampling.stratified_folds(marked, "label", preset.FRAME_KEY, k, seed, counts=counts)
+    parts = fit_partitions(spark, int(sum(counts.values())))
     marked = marked.repartition(parts, preset.FRAME_KEY).checkpoint(eager=True)
     fit_rows = marked.where(F.col("split") == "train") if medians_from == "train" else marked
     imputer = MedianImputer.fit(fit_rows, INPUTS)
