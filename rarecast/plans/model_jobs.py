@@ -40,8 +40,7 @@ def median_impute_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _imputed_all(spark: SparkSession, data_dir: str) -> DataFrame:
     df = modeling.labelled_inputs(spark, data_dir)
-    parts = modeling.fit_partitions(spark, sum(sampling.class_counts(df, "label").values()))
-    df = df.repartition(parts, preset.FRAME_KEY).checkpoint(eager=True)
+    df = df.repartition(spark.sparkContext.defaultParallelism, preset.FRAME_KEY).checkpoint(eager=True)
     return MedianImputer.fit(df, INPUTS).transform(df)
 
 

@@ -26,7 +26,7 @@ def labelled_inputs(spark: SparkSession, data_dir: str, target: str = preset.TAR
     return features.model_inputs(frame_source.valid_frames(spark, data_dir), label=target)
 
 
-def fit_partitions(spark: SparkSession, rows: int, small: int = 25_000, large: int = 1_000_000) -> int:
+def fit_partitions(spark: SparkSession, rows: int, small: int = 8_000, large: int = 1_000_000) -> int:
     """Partitions for a table that many fits will read.
 
     Small tables get about ``small`` rows per partition (each MLlib iteration
