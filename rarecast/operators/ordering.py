@@ -21,8 +21,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets from the first hex digits of an md5 string: 16**4 = 65,536.
+# Buckets from the first hex digits of an md5 string: 16**4 = 65,536 by default.
 HASH_BUCKET_DIGITS = 4
+# With a known row count, about this many rows per hash bucket.
+ROWS_PER_BUCKET = 100_000
+
+
+def bucket_digits(rows: int, per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hex digits of the hash prefix giving about ``per_bucket`` rows per bucket (1 to 6)."""
+    digits = 1
+    while digits < 6 and rows / 16 ** digits > per_bucket:
+        digits += 1
+    return digits
 
 
 def hash_order_key(seed: int, salt: str, key: str | Column) -> Column:
@@ -70,14 +80,18 @@ def running_sums(df: DataFrame, bucket: Column, order: Sequence[Column], values:
 
 
 def seeded_rank(df: DataFrame, key: str, seed: int, salt: str, by: Sequence[str] = (),
-                rank_col: str = "rank") -> DataFrame:
+                rank_col: str = "rank", rows: int | None = None) -> DataFrame:
     """Rank rows 1..n within each ``by`` group in a seeded pseudo-random order.
 
     The order is md5(seed:salt:key), then key. Ties of the hash are broken by
     the key, so a unique key gives a unique rank under any partitioning.
+    ``rows`` (the largest group's size, when known) sets the number of hash
+    buckets, so each window task gets about ``ROWS_PER_BUCKET`` rows; the
+    ranks do not depend on it.
     """
+    digits = HASH_BUCKET_DIGITS if rows is None else bucket_digits(rows)
     h = hash_order_key(seed, salt, key)
     tmp = df.withColumn("_h", h)
-    out = running_sums(tmp, hash_bucket(F.col("_h")), [F.col("_h"), F.col(key)], {rank_col: F.lit(1)}, by=by,
-                       max_buckets=16 ** HASH_BUCKET_DIGITS)
+    out = running_sums(tmp, hash_bucket(F.col("_h"), digits), [F.col("_h"), F.col(key)], {rank_col: F.lit(1)},
+                       by=by, max_buckets=16 ** digits)
     return out.select(*df.columns, rank_col)

@@ -70,8 +70,9 @@ def stratified_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 4
 
     ``counts`` (rows per class) may be passed when already known.
     """
-    quotas = proportional_quotas(counts or class_counts(df, label), n)
-    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank")
+    counts = counts or class_counts(df, label)
+    quotas = proportional_quotas(counts, n)
+    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank", rows=max(counts.values(), default=0))
     return ranked.where(F.col("_rank") <= _per_class(label, quotas, 0)).drop("_rank")
 
 
@@ -92,8 +93,9 @@ def split_sizes(counts: Mapping, test_share: float) -> tuple[dict, int]:
 def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: int = 42,
                      salt: str = "split", split_col: str = "split", counts: Mapping | None = None) -> DataFrame:
     """Add ``split`` ('train' or 'test'): exact sizes, same class ratio on both sides."""
-    train_quotas, _ = split_sizes(counts or class_counts(df, label), test_share)
-    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank")
+    counts = counts or class_counts(df, label)
+    train_quotas, _ = split_sizes(counts, test_share)
+    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank", rows=max(counts.values(), default=0))
     side = F.when(F.col("_rank") <= _per_class(label, train_quotas, 0), F.lit("train")).otherwise(F.lit("test"))
     return ranked.withColumn(split_col, side).drop("_rank")
 
@@ -110,7 +112,7 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int
     for c in sorted(counts, key=_sort_key):
         offsets[c] = run
         run += counts[c]
-    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank")
+    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank", rows=max(counts.values(), default=0))
     fold = F.pmod(_per_class(label, offsets, 0) + F.col("_rank") - 1, F.lit(k)) + 1
     return ranked.withColumn(fold_col, fold.cast("int")).drop("_rank")
 
@@ -127,7 +129,7 @@ def grouped_split(df: DataFrame, group: str, test_share: float = 0.2, seed: int
     groups = df.select(group).distinct()
     m = groups.count()
     n_test = share_ceil(test_share, m)
-    ranked = ordering.seeded_rank(groups, group, seed, salt, rank_col="_rank")
+    ranked = ordering.seeded_rank(groups, group, seed, salt, rank_col="_rank", rows=m)
     sides = ranked.select(group, F.when(F.col("_rank") <= n_test, F.lit("test")).otherwise(F.lit("train"))
                           .alias(split_col))
     if m <= max_broadcast_groups:

@@ -287,3 +287,12 @@ def test_hexbin_total_and_centres(spark):
     cells = profile.hexbin_counts(df, "x", "y", "c").toPandas()
     assert cells["frames"].sum() == 3000
     assert ((cells["col"] % 2) == (cells["row"] % 2)).all()
+
+
+@pytest.mark.parametrize("rows", [None, 10, 10**9])
+def test_ranks_do_not_depend_on_bucket_count(spark, rows):
+    df = labelled(spark, 300, 40)
+    base = {r["key"]: r["rank"] for r in ordering.seeded_rank(df, "key", 42, "t", by=["label"]).collect()}
+    other = {r["key"]: r["rank"] for r in ordering.seeded_rank(df, "key", 42, "t", by=["label"], rows=rows).collect()}
+    assert base == other
+    assert ordering.bucket_digits(10) == 1 and ordering.bucket_digits(10**11) == 5
