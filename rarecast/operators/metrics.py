@@ -185,3 +185,22 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score", by: Seq
                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     out = start.unionByName(pts)
     return out.drop("_all") if whole else out
+
+
+def threshold_metrics(df: DataFrame, thresholds: Sequence[float], label: str = "label", score: str = "score",
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Confusion counts, accuracy, precision and recall of ``score > t`` for each threshold t.
+
+    Each row meets the fixed list of thresholds through one explode, so the
+    cost is rows x thresholds in one aggregate; an undefined ratio is 0.
+    """
+    ts = F.array(*[F.lit(float(t)) for t in thresholds])
+    long = df.select(*by, F.col(label).alias("_y"), F.col(score).alias("_s"), F.explode(ts).alias("threshold"))
+    pred = F.col("_s") > F.col("threshold")
+    y = F.col("_y") == 1
+    c = long.groupBy(*by, "threshold").agg(
+        F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"),
+        F.count_if(~pred & y).alias("fn"), F.count_if(~pred & ~y).alias("tn"))
+    tp, fp, fn, tn = (F.col(x).cast("double") for x in ("tp", "fp", "fn", "tn"))
+    return c.select(*by, "threshold", "tp", "fp", "fn", "tn", _ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+                    _ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"))

@@ -221,6 +221,19 @@ def holdout_classification_reports(spark: SparkSession, data_dir: str) -> DataFr
     return metrics.classification_report(scores, by=["model"])
 
 
+SWEEP_THRESHOLDS = tuple(round(0.05 * i, 2) for i in range(1, 20))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy, precision and recall of each model at thresholds 0.05 to 0.95.
+
+    A rare positive class rarely wants the 0.5 cut: this table shows what
+    each operating point costs in missed and false alarms.
+    """
+    _, _, scores = _holdout(spark, data_dir)
+    return metrics.threshold_metrics(scores, SWEEP_THRESHOLDS, score="probability", by=["model"])
+
+
 def run_model_comparison(spark: SparkSession, data_dir: str, out_dir: str, sample_size: int = preset.SAMPLE_SIZE,
                          seed: int = preset.SEED, target: str = preset.TARGET) -> DataFrame:
     """The end-to-end run. Writes every result table under ``out_dir`` and returns the comparison.

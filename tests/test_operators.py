@@ -296,3 +296,19 @@ def test_ranks_do_not_depend_on_bucket_count(spark, rows):
     other = {r["key"]: r["rank"] for r in ordering.seeded_rank(df, "key", 42, "t", by=["label"], rows=rows).collect()}
     assert base == other
     assert ordering.bucket_digits(10) == 1 and ordering.bucket_digits(10**11) == 5
+
+
+def test_threshold_metrics_against_brute_force(spark):
+    rng = np.random.default_rng(11)
+    s = np.round(rng.random(2000), 3)
+    y = (rng.random(2000) < s * 0.3).astype(int)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, s)], "label int, score double")
+    ts = [0.1, 0.5, 0.9]
+    got = {r["threshold"]: r for r in metrics.threshold_metrics(df, ts).collect()}
+    for t in ts:
+        p = s > t
+        tp, fp = int((p & (y == 1)).sum()), int((p & (y == 0)).sum())
+        fn = int((~p & (y == 1)).sum())
+        assert (got[t]["tp"], got[t]["fp"], got[t]["fn"]) == (tp, fp, fn)
+        assert got[t]["precision"] == pytest.approx(tp / (tp + fp) if tp + fp else 0.0)
+        assert got[t]["recall"] == pytest.approx(tp / (tp + fn))
