@@ -45,12 +45,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def slots_long(frames: DataFrame, fields=("pos_x", "pos_y", "pos_z", "vel_x", "vel_y", "vel_z", "boost")) -> DataFrame:
-    """One row per frame and slot with that slot's player columns."""
+def slots_long(frames: DataFrame, fields=("pos_x", "pos_y", "pos_z", "vel_x", "vel_y", "vel_z", "boost"),
+               keep=()) -> DataFrame:
+    """One row per frame and slot with that slot's player columns (and any ``keep`` columns)."""
     team_of = {k: t for t, slots in preset.TEAM_SLOTS.items() for k in slots}
     arr = F.array(*[F.struct(F.lit(k).alias("slot"), F.lit(team_of[k]).alias("team"),
                              *[F.col(f"p{k}_{f}").alias(f) for f in fields]) for k in preset.SLOTS])
-    return frames.select("frame_id", "match_id", F.explode(arr).alias("s")).select("frame_id", "match_id", "s.*")
+    return frames.select("frame_id", "match_id", *keep, F.explode(arr).alias("s")).select(
+        "frame_id", "match_id", *keep, "s.*")
 
 
 def with_handles(long: DataFrame, players: DataFrame, how: str = "left") -> DataFrame:
@@ -90,3 +92,21 @@ def latest_versions(matches: DataFrame, key: str = "match_id", version: str = "u
 def arena_key(arena: Column) -> Column:
     """Arena name trimmed, inner white space collapsed to one space, lower-cased."""
     return F.lower(F.trim(F.regexp_replace(arena, r"(?U)\s+", " ")))
+
+
+def weekly_player_form(frames: DataFrame, players: DataFrame) -> DataFrame:
+    """Per player key and calendar week (Monday start) of frame_ts: frames played,
+    present frames, mean boost, and the scoring rate of the player's team label.
+
+    The slot-long frames meet the keyed roster once (broadcast when small);
+    the weekly aggregate is partial-then-final, so the players seen in every
+    match are no hotter than the others.
+    """
+    team_label = F.when(F.col("team") == "A", F.col(preset.LABEL_A)).otherwise(F.col(preset.LABEL_B))
+    weekly = frames.withColumn("_week", F.to_date(F.date_trunc("week", F.col("frame_ts"))))
+    long = slots_long(weekly, fields=("boost",), keep=("_week", preset.LABEL_A, preset.LABEL_B))
+    keyed = roster(players).select("match_id", "slot", player_key(F.col("player_handle")).alias("player_key"))
+    j = long.join(broadcast_if_small(keyed), on=["match_id", "slot"], how="inner")
+    return j.groupBy("player_key", F.col("_week").alias("week")).agg(
+        F.count(F.lit(1)).alias("frames"), F.count("boost").alias("present_frames"),
+        F.avg("boost").alias("mean_boost"), F.avg(team_label.cast("double")).alias("team_scoring_rate"))

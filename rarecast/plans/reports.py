@@ -67,3 +67,9 @@ def scoring_rate_by_arena(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.groupBy("arena_key").agg(F.count_distinct("match_id").alias("matches"),
                                       F.count(F.lit(1)).alias("frames"),
                                       F.avg(F.col(preset.TARGET).cast("double")).alias("positive_rate"))
+
+
+def player_form_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and week: frames played, boost and the team's scoring rate, over the valid frames."""
+    return roster.weekly_player_form(frame_source.valid_frames(spark, data_dir),
+                                     frame_source.read_table(spark, data_dir, "match_players"))
