@@ -48,3 +48,13 @@ def run_until_caught_up(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], out_path: str) -> DataFrame:
+    """Write the newest row of each key across an update-mode sink's epoch folders as one table.
+
+    Readers can then read ``out_path`` instead of merging every epoch; the
+    epoch folders are left as they are for the caller to retire.
+    """
+    latest_per_key(spark, path, keys).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
