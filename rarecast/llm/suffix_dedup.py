@@ -1,7 +1,7 @@
 """Removal of long byte strings that occur earlier in the corpus, with suffix arrays.
 
 Every string of 100 bytes that starts earlier, too, is removed. Two equal strings
-contain the same pieces of 32 bytes, so both are filed under the smallest hash of
+contain the same pieces of 24 bytes, so both are filed under the smallest hash of
 these pieces, their anchor. Neighbouring strings mostly share an anchor and
 travel together as one stretch of text. Stretches whose anchor occurs only once
 can't repeat and drop out before any text moves.
@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 100
-PIECE = 32
+PIECE = 24
 PART = 1 << 21
 SORTED_TOGETHER = 1 << 20
-MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
