@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Runs of anything but ASCII white space.
@@ -19,3 +19,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def number_array(values: list) -> Column:
     """A constant array of doubles, folded into one literal when the query is planned."""
     return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+
+
+def draw_keys(df: DataFrame, key: str, n: int, draw: Column | None = None) -> DataFrame:
+    """The ``n`` keys with the smallest draw, by default their hash; few enough to go to every task."""
+    order = draw if draw is not None else F.xxhash64(F.lit("sample"), key)
+    keys = df.where(F.col(key).isNotNull()).select(key, order.alias("draw")).orderBy("draw", key).limit(n)
+    return F.broadcast(keys.select(key).distinct())

@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarecast.llm.columns import draw_keys
+
 #: Families of language codes; any other label is a family by itself.
 FAMILIES = {
     "germanic": "da de en is nl no sv",
@@ -28,7 +30,7 @@ FAMILIES = {
 }
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 UNDETERMINED = "und"
-FEATURES = 4096
+FEATURES = 2048
 LETTER = regex.compile(r"\p{L}")
 PART = 1 << 20
 
@@ -42,7 +44,7 @@ def features(text: str) -> np.ndarray:
         pairs = a[:-1] * 257 + a[1:] * 7919
         triples = pairs[:-1] * 31 + a[2:] * 104729 + 1
         for grams in (pairs[:PART], triples[:PART]):
-            counts += np.bincount((grams * np.uint32(2654435761)) >> np.uint32(20), minlength=FEATURES)
+            counts += np.bincount((grams * np.uint32(2654435761)) >> np.uint32(21), minlength=FEATURES)
     counts = np.sqrt(counts)
     return (counts / np.linalg.norm(counts)).astype(np.float32)
 
@@ -108,24 +110,25 @@ class LanguageModel:
         return language, sure * within
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = 3000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = 2000) -> LanguageModel:
     """Fit the machines on at most ``sample_rows`` labelled texts, as many of each language where there are enough.
 
     Texts and labels are all that is learned from; ``key`` only picks the
-    sample, by its hash, so the same table gives the same model. Rows with a
-    null label, or a text without letters, are left out. With no rows left, the
+    sample, by its hash, so the same table gives the same model. Keys must not
+    repeat. Rows with a null key or label, or a text without letters, are left out. With no rows left, the
     model finds every text undetermined.
     """
-    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    sizes = known.groupBy(lang).agg(F.count("*").alias("size"))
-    draw = (F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5) * F.col("size")
+    labelled = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    evenly = (F.xxhash64(F.lit("sample"), "key") / 2.0**64 + 0.5) * F.col("size")
+    sample = known.join(draw_keys(known.select("key", "lang").join(sizes, "lang"), "key", sample_rows, evenly), "key", "left_semi")
 
     @F.arrow_udf("binary")
     def counted(texts: pa.Array) -> pa.Array:
         return pa.array((features(t.as_py()).tobytes() for t in texts), pa.binary())
 
-    sample = known.select(F.col(lang).alias("lang"), F.col(text).alias("text"), key).join(sizes.withColumnRenamed(lang, "lang"), "lang")
-    rows = sample.orderBy(draw, key).limit(sample_rows).select("lang", counted("text").alias("x")).toArrow()
+    rows = sample.select("key", "lang", counted("text").alias("x")).toArrow().sort_by([("key", "ascending"), ("lang", "ascending")])
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, FEATURES)
     return LanguageModel.fit(x, np.array(rows["lang"].to_pylist(), object))
 

@@ -22,7 +22,7 @@ SHARD_SLOTS = 1 << 16
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 #: Words of a source that are put in order together.
-LANE_WORDS = 1 << 22
+LANE_WORDS = 1 << 19
 ROUNDS = 8
 CHUNK = 1 << 14
 
@@ -78,17 +78,21 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, weights: tuple[int
     targets = checkpointed(targets.withColumn("number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))))
     slots = _slots(targets.where("source_size > 0"), block_words)
     parts = _parts(docs.where("size > 0"), targets, block_words)
-    return targets.select("source", "source_size", "target"), slots.join(parts, ["number", "block"]).select("shard", "source", "slot", "doc_id", "first_word", "n_words")
+    return targets.select("source", "source_size", "target"), slots.join(parts.hint("merge"), ["number", "block"]).select("shard", "source", "slot", "doc_id", "first_word", "n_words")
 
 
 def _slots(targets: DataFrame, block_words: int) -> DataFrame:
-    """Every slot of the mix, with its shard and the number of the block that fills it."""
+    """Every slot of the mix, with its shard and the number of the block that fills it.
+
+    The chunks of slots are a small table that unfolds into a large one, so they are dealt to a fixed number of tasks.
+    """
     n_blocks = F.ceil(F.col("source_size") / block_words)
     sized = targets.withColumn("n_blocks", n_blocks).withColumn("n_slots", F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("bigint"))
     sized = sized.where("n_slots > 0").withColumn("n_shards", F.expr(f"sum(n_slots) over () div {SHARD_SLOTS} + 1"))
     chunks = sized.select("number", "n_blocks", "n_slots", "n_shards", F.explode(F.expr(f"sequence(0L, (n_slots - 1) div {CHUNK})")).alias("chunk"))
     slot = F.explode(F.expr(f"sequence(chunk * {CHUNK}, least(n_slots, (chunk + 1) * {CHUNK}) - 1)"))
-    slots = chunks.repartition("number", "chunk").select("number", "n_blocks", "n_shards", slot.alias("slot"))
+    n_tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(n_tasks, "number", "chunk").select("number", "n_blocks", "n_shards", slot.alias("slot"))
     block = permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"), F.col("number"), F.expr("slot div n_blocks"))
     return slots.select("number", "slot", F.pmod(F.xxhash64(F.lit("shard"), "number", "slot"), "n_shards").alias("shard"), block.alias("block"))
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.llm.columns import let, number_array
+from rarecast.llm.columns import draw_keys, let, number_array
 
 #: Kind, pattern, the group that a length is asked of, and that length.
 PATTERNS = (
@@ -99,10 +99,11 @@ def labelled_samples(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     Each kind of sample comes from at most ``sample_rows`` documents, picked by the hash of their key.
     """
     any_known = F.coalesce(F.greatest(*(F.col(text).rlike(pattern) for _, pattern, *_ in PATTERNS)), F.lit(False))
-    picked = lambda rows: rows.select(key, text).orderBy(F.xxhash64(key), key).limit(sample_rows)
-    secrets = picked(docs.where(any_known)).select(F.explode(known_secrets(F.col(text))["found"]).alias("string"))
+    secrets = docs.where(any_known).select(key, known_secrets(F.col(text))["found"].alias("found"))
+    secrets = secrets.orderBy(F.xxhash64(key), key).limit(sample_rows).select(F.explode("found").alias("string"))
     secrets = secrets.select(F.regexp_extract("string", r"[A-Za-z0-9+/_.=-]+$", 0).alias("string"), F.lit(True).alias("is_random"))
-    words = picked(docs.where(~any_known & F.col(text).isNotNull())).select(F.explode(F.split(text, r"[^A-Za-z0-9+/_=-]+")).alias("string"))
+    words = F.split(F.when(any_known, "").otherwise(F.col(text)), r"[^A-Za-z0-9+/_=-]+")
+    words = docs.select(key, text).join(draw_keys(docs, key, sample_rows), key, "left_semi").select(F.explode(words).alias("string"))
     return secrets.union(words.where(F.length("string") >= 4).withColumn("is_random", F.lit(False)))
 
 
