@@ -92,7 +92,7 @@ def binned_rates(df: DataFrame, series: dict[str, tuple[Column, Column]], k: int
     present; with ``shared_range`` every series uses the range of its value
     over all rows. One aggregate pass finds every range, one projection bins
     every series, and one hash aggregate counts. Only rows with a label are
-    counted, and empty bins are left out.
+    counted, and empty bins are left out; without any value there are no rows.
     Output: group, bin, lo, hi, mid, frames, positive_rate.
     """
     ranges = value_ranges(df, {name: (value if shared_range else F.when(label.isNotNull(), value))
@@ -104,7 +104,8 @@ def binned_rates(df: DataFrame, series: dict[str, tuple[Column, Column]], k: int
             continue
         parts.append((name, spec, value, label))
     if not parts:
-        raise ValueError("no values to bin")
+        schema = f"{group_name} string, bin int, lo double, hi double, mid double, frames bigint, positive_rate double"
+        return df.sparkSession.createDataFrame([], schema)
     # One row per input row and series, built with a single explode of structs.
     structs = [
         F.struct(F.lit(name).alias("g"), bin_index(F.when(label.isNotNull(), value), spec).alias("bin"),

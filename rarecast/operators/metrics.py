@@ -101,6 +101,8 @@ def with_score_bucket(df: DataFrame, score: str, out: str, buckets: int = SCORE_
     row = df.agg(F.percentile_approx(F.col(score), probs, accuracy_).alias("q")).first()
     splits = sorted({float(v) for v in (row["q"] or [])})
     cuts = [float("-inf")] + [v for v in splits if v not in (float("-inf"), float("inf"))] + [float("inf")]
+    if len(cuts) < 3:  # no scores, or none that is finite
+        return df.withColumn(out, F.lit(0))
     tmp = df.withColumn("_bs", F.col(score).cast("double"))
     out_df = Bucketizer(splits=cuts, inputCol="_bs", outputCol=out, handleInvalid="keep").transform(tmp)
     return out_df.withColumn(out, F.col(out).cast("int")).drop("_bs")

@@ -55,12 +55,13 @@ def hash_bucket(order_key: Column, digits: int = HASH_BUCKET_DIGITS) -> Column:
 
 
 def running_sums(df: DataFrame, bucket: Column, order: Sequence[Column], values: dict[str, Column],
-                 by: Sequence[str] = (), max_buckets: int | None = None) -> DataFrame:
+                 by: Sequence[str] = (), below: Column | None = None) -> DataFrame:
     """Add inclusive running sums of ``values`` along ``order`` within each ``by`` group.
 
-    ``bucket`` must be non-decreasing along ``order``. ``max_buckets`` bounds
-    the number of distinct buckets per group; the offset table then has at
-    most groups x max_buckets rows and is broadcast.
+    ``bucket`` must be non-decreasing along ``order``. The offset table has one
+    row per group and bucket and is broadcast. With ``below``, rows of buckets
+    that only start at this sum of the first value or later are dropped before
+    any row is sorted.
     """
     by = list(by)
     tmp = df.withColumn("_bucket", bucket)
@@ -73,6 +74,8 @@ def running_sums(df: DataFrame, bucket: Column, order: Sequence[Column], values:
     )
     # The offset table has one row per (group, bucket): bounded by construction.
     joined = tmp.join(F.broadcast(offsets), on=[*by, "_bucket"], how="inner")
+    if below is not None:
+        joined = joined.where(F.col(f"_o_{next(iter(values))}") < below)
     local = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     for name in values:
         joined = joined.withColumn(name, F.col(f"_o_{name}") + F.sum(f"_v_{name}").over(local))
@@ -80,18 +83,19 @@ def running_sums(df: DataFrame, bucket: Column, order: Sequence[Column], values:
 
 
 def seeded_rank(df: DataFrame, key: str, seed: int, salt: str, by: Sequence[str] = (),
-                rank_col: str = "rank", rows: int | None = None) -> DataFrame:
+                rank_col: str = "rank", rows: int | None = None, most: Column | None = None) -> DataFrame:
     """Rank rows 1..n within each ``by`` group in a seeded pseudo-random order.
 
     The order is md5(seed:salt:key), then key. Ties of the hash are broken by
     the key, so a unique key gives a unique rank under any partitioning.
     ``rows`` (the largest group's size, when known) sets the number of hash
     buckets, so each window task gets about ``ROWS_PER_BUCKET`` rows; the
-    ranks do not depend on it.
+    ranks do not depend on it. With ``most``, rows that can't rank that high
+    may be missing from the result.
     """
     digits = HASH_BUCKET_DIGITS if rows is None else bucket_digits(rows)
     h = hash_order_key(seed, salt, key)
     tmp = df.withColumn("_h", h)
     out = running_sums(tmp, hash_bucket(F.col("_h"), digits), [F.col("_h"), F.col(key)], {rank_col: F.lit(1)},
-                       by=by, max_buckets=16 ** digits)
+                       by=by, below=most)
     return out.select(*df.columns, rank_col)

@@ -42,7 +42,8 @@ def hexbin_counts(df: DataFrame, x: str, y: str, by: str, gridsize: int = 40) ->
 
     ny = int(gridsize / sqrt(3)). Points are scaled to grid units; the centre
     is the nearer of the two candidate lattices (rounding half to even), the
-    first only when strictly nearer in the hexagonal metric.
+    first only when strictly nearer in the hexagonal metric. A coordinate that is
+    the same throughout a class has scale 1.
     Output: by, col, row (doubled centre coordinates), center_x, center_y, frames.
     """
     nx = gridsize
@@ -56,6 +57,8 @@ def hexbin_counts(df: DataFrame, x: str, y: str, by: str, gridsize: int = 40) ->
                      F.col("_y0").alias("_ymin"), F.col("_y1").alias("_ymax"))
     ext = ext.withColumn("_sx", (F.col("_xmax") - F.col("_xmin")) / nx).withColumn(
         "_sy", (F.col("_ymax") - F.col("_ymin")) / ny)
+    for scale in ("_sx", "_sy"):
+        ext = ext.withColumn(scale, F.when(F.col(scale) > 0, F.col(scale)).otherwise(1.0))
     # One row per class: bounded.
     p = pts.join(F.broadcast(ext), on="class")
     u = (F.col("_x") - F.col("_xmin")) / F.col("_sx")

@@ -97,7 +97,7 @@ def missing_players(frames: DataFrame) -> DataFrame:
                              F.col(f"a{team_of[k]}").alias("team_absent_frames")) for k in preset.SLOTS])
     return wide.select(F.explode(arr).alias("s")).select(
         "s.slot", "s.team", "s.frames", "s.missing_frames",
-        (F.col("s.missing_frames") / F.col("s.frames")).alias("missing_share"), "s.team_absent_frames")
+        F.try_divide("s.missing_frames", "s.frames").alias("missing_share"), "s.team_absent_frames")
 
 
 def match_summary(frames: DataFrame) -> DataFrame:

@@ -72,15 +72,17 @@ def stratified_sample(df: DataFrame, label: str, key: str, n: int, seed: int = 4
     """
     counts = counts or class_counts(df, label)
     quotas = proportional_quotas(counts, n)
-    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank", rows=max(counts.values(), default=0))
-    return ranked.where(F.col("_rank") <= _per_class(label, quotas, 0)).drop("_rank")
+    quota = _per_class(label, quotas, 0)
+    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank", rows=max(counts.values(), default=0), most=quota)
+    return ranked.where(F.col("_rank") <= quota).drop("_rank")
 
 
 def sample_per_class(df: DataFrame, label: str, key: str, quotas: Mapping, seed: int = 42,
                      salt: str = "per_class") -> DataFrame:
     """Up to quotas[c] rows of each class c, each once; a class gives all it has if smaller."""
-    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank")
-    return ranked.where(F.col("_rank") <= _per_class(label, dict(quotas), 0)).drop("_rank")
+    quota = _per_class(label, dict(quotas), 0)
+    ranked = ordering.seeded_rank(df, key, seed, salt, by=[label], rank_col="_rank", most=quota)
+    return ranked.where(F.col("_rank") <= quota).drop("_rank")
 
 
 def split_sizes(counts: Mapping, test_share: float) -> tuple[dict, int]:

@@ -121,8 +121,9 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation
 
-def _cv_folds(spark: SparkSession, data_dir: str, refit_scaler: bool = False) -> DataFrame:
-    prepared = modeling.prepare(spark, data_dir)
+def _cv_folds(spark: SparkSession, data_dir: str, sample_size: int | None, refit_scaler: bool = False) -> DataFrame:
+    """Accuracy per model and fold over all valid frames, or a stratified sample of ``sample_size`` of them."""
+    prepared = modeling.prepare(spark, data_dir, sample_size=sample_size)
     table = prepared.table
     scorers = {TREE_NAME: validation.tree_scorer(BalancedTree(INPUTS))}
     if refit_scaler:
@@ -133,29 +134,29 @@ def _cv_folds(spark: SparkSession, data_dir: str, refit_scaler: bool = False) ->
     return validation.cross_validate(table, scorers, range(1, preset.CV_FOLDS + 1))
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cv_folds(spark, data_dir)
+def cross_validate(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
+    return _cv_folds(spark, data_dir, sample_size)
 
 
-def cross_validate_refit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cv_folds(spark, data_dir, refit_scaler=True)
+def cross_validate_refit_scaler(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
+    return _cv_folds(spark, data_dir, sample_size, refit_scaler=True)
 
 
-def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.cv_summary(_cv_folds(spark, data_dir))
+def cv_summary(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
+    return validation.cv_summary(_cv_folds(spark, data_dir, sample_size))
 
 
-def cv_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.cv_error_rates(_cv_folds(spark, data_dir))
+def cv_error_rates(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
+    return validation.cv_error_rates(_cv_folds(spark, data_dir, sample_size))
 
 
-def tree_depth_search(spark: SparkSession, data_dir: str, depths=DEPTH_GRID) -> DataFrame:
+def tree_depth_search(spark: SparkSession, data_dir: str, depths=DEPTH_GRID, sample_size: int | None = None) -> DataFrame:
     """Cross-validated accuracy per maximum depth.
 
     Greedy growth makes the depth-d tree the depth-d cut of a deeper tree,
     so each fold is fitted once at the largest depth and cut for the rest.
     """
-    table = modeling.prepare(spark, data_dir).table
+    table = modeling.prepare(spark, data_dir, sample_size=sample_size).table
 
     def task(fold):
         def run():

@@ -32,7 +32,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split.where(F.col("split") == "train")
     return train.agg(F.count_if(F.col(preset.TARGET) == 0).alias("negatives"),
                      F.count_if(F.col(preset.TARGET) == 1).alias("positives")).select(
-        "negatives", "positives", (F.col("positives") / (F.col("negatives") + F.col("positives"))).alias("positive_rate"))
+        "negatives", "positives", F.try_divide("positives", F.col("negatives") + F.col("positives")).alias("positive_rate"))
 
 
 def column_mean(spark: SparkSession, data_dir: str) -> DataFrame:

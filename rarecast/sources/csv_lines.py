@@ -95,16 +95,19 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def loaded_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines with their raw fields; identical lines of a file load once, at the smallest line_no."""
+    """Accepted lines with their raw fields; identical lines of a file load once, at the smallest line_no.
+
+    A trailing carriage return is no part of a line.
+    """
     ok = parse_lines(lines).where(F.col("reason").isNull())
     # Identical lines have identical fields: a hash aggregate keeps the first line number.
-    return ok.groupBy("file_name", "line").agg(F.min("line_no").alias("line_no"), F.first("_raw").alias("_raw")
-                                               ).select("file_name", "line_no", "_raw")
+    text = F.regexp_replace("line", r"\r\z", "").alias("line")
+    return ok.groupBy("file_name", text).agg(F.min("line_no").alias("line_no"), F.first("_raw").alias("_raw"))
 
 
-def typed_frames(loaded: DataFrame) -> DataFrame:
-    """Wide typed table: file_name, line_no and one double column per field."""
-    return loaded.select("file_name", "line_no", *[_value(F.col("_raw"), name).alias(name) for name in FIELDS])
+def typed_frames(loaded: DataFrame, *keep: str) -> DataFrame:
+    """Wide typed table: file_name, line_no, columns to keep, and one double column per field."""
+    return loaded.select("file_name", "line_no", *keep, *[_value(F.col("_raw"), name).alias(name) for name in FIELDS])
 
 
 def long_values(loaded: DataFrame) -> DataFrame:

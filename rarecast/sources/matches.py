@@ -1,11 +1,11 @@
 """The current-matches table: the latest version of each match, merged run after run.
 
 Without a transactional table format, the table is a folder of versions
-``v=<n>`` plus a ``_current`` pointer file naming the newest. A merge reads
-the current version, unions the feed, keeps the greatest ``updated_at`` per
-match and writes the next version; the pointer moves only after the write
-has committed, so a failed merge leaves the previous version current. A
-merge of rows already present, or of older versions, gives an equal table.
+``v=<n>``. A merge reads the newest complete version, unions the feed, keeps the
+greatest ``updated_at`` per match and writes the next version. A version counts
+once its write has committed, so a merge that stops halfway changes nothing, and
+no merge writes into an existing version. A merge of rows already present, or of
+older versions, gives an equal table.
 """
 
 from __future__ import annotations
@@ -14,41 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.roster import latest_versions
 
-POINTER = "_current"
+COMMITTED = "_SUCCESS"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
+def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
+    """Versions in the folder, and whether each is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(table_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path(f"{table_dir}/v=*")) or []
+    names = [status.getPath().getName() for status in found]
+    return {int(name[2:]): fs.exists(path(f"{table_dir}/{name}/{COMMITTED}")) for name in names if name[2:].isdigit()}
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    fs, _, jvm = _jvm_fs(spark, table_dir)
-    ptr = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    if not fs.exists(ptr):
-        return None
-    stream = fs.open(ptr)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return int(reader.readLine().strip())
-    finally:
-        stream.close()
-
-
-def _set_version(spark: SparkSession, table_dir: str, version: int) -> None:
-    fs, _, jvm = _jvm_fs(spark, table_dir)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}.{version}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(str(version).encode("utf-8")))
-    finally:
-        out.close()
-    ptr = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    if fs.exists(ptr):
-        fs.delete(ptr, False)
-    fs.rename(tmp, ptr)
+    return max((v for v, complete in _versions(spark, table_dir).items() if complete), default=None)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -61,7 +40,6 @@ def upsert_matches(spark: SparkSession, feed: DataFrame, table_dir: str) -> Data
     current = read_current(spark, table_dir)
     merged = feed if current is None else current.unionByName(feed.select(*current.columns))
     latest = latest_versions(merged)
-    v = (current_version(spark, table_dir) or 0) + 1
-    latest.write.mode("overwrite").parquet(f"{table_dir}/v={v}")
-    _set_version(spark, table_dir, v)
+    v = max(_versions(spark, table_dir), default=0) + 1
+    latest.write.parquet(f"{table_dir}/v={v}")
     return spark.read.parquet(f"{table_dir}/v={v}")

@@ -1,14 +1,15 @@
 """Continuous load of recorder CSV exports as their lines land.
 
-Each landing file holds whole exports, so one micro-batch sees every line
-of an export and applies exactly the batch rules of
-``rarecast.sources.csv_lines`` (including keeping one of identical lines).
-Each batch writes its own epoch folder of loaded and rejected lines.
+Each batch applies the rules of ``rarecast.sources.csv_lines`` and writes its
+own epoch folder of loaded and rejected lines. The parts of an export may land
+in different batches, so loaded lines carry a digest of their text, and readers
+keep one of identical lines, wherever they landed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources import csv_lines
 from . import sinks
@@ -24,7 +25,8 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: s
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
-        csv_lines.typed_frames(csv_lines.loaded_lines(batch)).write.mode("overwrite").parquet(
+        loaded = csv_lines.loaded_lines(batch).withColumn("line_key", F.sha2("line", 256))
+        csv_lines.typed_frames(loaded, "line_key").write.mode("overwrite").parquet(
             f"{out_dir}/frames/epoch={epoch_id}")
         csv_lines.rejected_lines(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}")
         batch.unpersist()
@@ -36,4 +38,6 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: s
 
 def read_loaded(spark: SparkSession, out_dir: str) -> DataFrame:
     """The loaded lines in long form (file_name, line_no, field, value)."""
-    return csv_lines.typed_long_values(spark.read.parquet(f"{out_dir}/frames").drop("epoch"))
+    frames = spark.read.parquet(f"{out_dir}/frames").drop("epoch")
+    first = F.min_by(F.struct(*frames.columns), "line_no").alias("first")
+    return csv_lines.typed_long_values(frames.groupBy("file_name", "line_key").agg(first).select("first.*"))

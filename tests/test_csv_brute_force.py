@@ -56,8 +56,8 @@ def test_loader_matches_plain_reading(spark, sf001):
         kind, out = judge(r["line"])
         if kind == "reject":
             rejected[(r["file_name"], r["line_no"])] = out
-        elif kind == "load" and (r["file_name"], r["line"]) not in first_seen:
-            first_seen[(r["file_name"], r["line"])] = r["line_no"]
+        elif kind == "load" and (r["file_name"], r["line"].removesuffix("\r")) not in first_seen:
+            first_seen[(r["file_name"], r["line"].removesuffix("\r"))] = r["line_no"]
             loaded[(r["file_name"], r["line_no"])] = out
     got_rej = {(r["file_name"], r["line_no"]): r["reason"] for r in ingest.csv_line_quarantine(spark, sf001).collect()}
     assert got_rej == rejected

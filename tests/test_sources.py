@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from rarecast import preset
 from rarecast.sources import csv_lines
 from rarecast.sources import frames as frame_source
 from rarecast.sources import matches as match_source
+from rarecast.streaming import csv_lines as csv_stream
 
 
 def good_line(game="7", event="1", label="0"):
@@ -41,7 +43,7 @@ def test_csv_rules(spark):
     assert rejected == {6: "field_count", 7: "bad_number", 8: "missing_key", 9: "missing_key", 10: "bad_code"}
     loaded = csv_lines.loaded_lines(df)
     keys = sorted((r["file_name"], r["line_no"]) for r in loaded.collect())
-    assert keys == [("f", 2), ("f", 3), ("f", 12), ("g", 1)]
+    assert keys == [("f", 2), ("f", 12), ("g", 1)]
     long = csv_lines.long_values(loaded).where((F.col("line_no") == 12) & (F.col("file_name") == "f"))
     vals = {r["field"]: r["value"] for r in long.collect()}
     assert len(vals) == 61 and vals["event_time"] == 10.0 and vals["ball_pos_x"] is None
@@ -81,3 +83,30 @@ def test_upsert_is_idempotent_and_keeps_latest(spark):
     assert first == again == third
     assert [r[2] for r in first] == ["b", None]
     assert spark.createDataFrame([], schema).columns == ["match_id", "updated_at", "arena"]
+
+
+def test_upsert_survives_a_stopped_merge(spark):
+    rows = [(1, "2026-03-02", "new"), (2, "2026-03-01", "only")]
+    feed = spark.createDataFrame(rows, "match_id long, updated_at string, arena string")
+    table = tempfile.mkdtemp(prefix="rarecast-upsert-")
+    match_source.upsert_matches(spark, feed, table)
+    os.makedirs(f"{table}/v=2/_temporary")  # what a merge leaves that stops while writing
+    older = spark.createDataFrame([(1, "2026-03-01", "old")], feed.schema)
+    assert sorted(map(tuple, match_source.upsert_matches(spark, older, table).collect())) == rows
+    assert match_source.current_version(spark, table) == 3
+
+
+def test_line_and_its_carriage_return_twin_load_once(spark):
+    lines = [("f", 4, good_line() + "\r"), ("f", 3, good_line()), ("f", 5, good_line() + "\r")]
+    loaded = csv_lines.loaded_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert [(r.file_name, r.line_no) for r in loaded.collect()] == [("f", 3)]
+
+
+def test_stream_loads_a_line_once_over_batches(spark):
+    base = tempfile.mkdtemp(prefix="rarecast-csv-")
+    schema = "file_name string, line_no long, line string"
+    for line_no in (7, 3):
+        spark.createDataFrame([("f", line_no, good_line())], schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    csv_stream.ingest(spark, f"{base}/landing", f"{base}/out", f"{base}/state", max_files_per_trigger=1)
+    loaded = csv_stream.read_loaded(spark, f"{base}/out").select("file_name", "line_no").distinct().collect()
+    assert [tuple(r) for r in loaded] == [("f", 3)]
