@@ -9,7 +9,6 @@ separate two things, and closely related languages get one of their own.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
