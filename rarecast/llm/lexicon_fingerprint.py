@@ -18,6 +18,7 @@ of rare words at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,8 @@ SLOTS = 1 << 20
 #: Of the lexicon, each group of subsets divides up one part in so many.
 THINNING = (1, 16, 128)
 SUBSETS = 16
+#: Where the subsets' ranges of 64-bit hashes begin, and where the last one ends.
+BOUNDS = (*range(-(1 << 63), 1 << 63, (1 << 64) // SUBSETS), (1 << 63) - 1)
 
 
 @dataclass(frozen=True)
@@ -71,10 +74,24 @@ def _signature(kept: Column) -> Column:
 
 
 def _signatures(found: Column, part: int) -> Column:
-    """One signature for each subset of the lexicon's terms with hashes divisible by ``part``."""
-    subset = lambda thin: lambda i: let(F.filter(thin, lambda h: F.pmod(F.shiftright(h, 20), F.lit(SUBSETS)) == i), _signature)
-    thin = F.filter(found, lambda h: F.pmod(h, F.lit(part)) == 0)
-    return let(thin, lambda thin: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), subset(thin)))
+    """One signature for each subset of the lexicon's terms with hashes divisible by ``part``.
+
+    A subset is a range of hashes. The ranges' bounds are sorted in among the
+    terms, so that each subset is a slice between two bounds.
+    """
+    bounds = F.array(*(F.lit(bound) for bound in BOUNDS))
+    thin = found if part == 1 else F.filter(found, lambda h: F.pmod(h, F.lit(part)) == 0)
+
+    def sliced(marked: Column) -> Column:
+        places = F.transform(bounds, lambda bound: F.array_position(marked, bound).cast("int"))
+
+        def subset(places: Column) -> Callable[[Column], Column]:
+            start = lambda i: F.get(places, i) + 1
+            return lambda i: let(F.slice(marked, start(i), F.get(places, i + 1) - start(i)), _signature)
+
+        return let(places, lambda places: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), subset(places)))
+
+    return let(F.sort_array(F.concat(thin, bounds)), sliced)
 
 
 def fingerprint(text: Column, lexicon: Lexicon) -> Column:
@@ -91,7 +108,7 @@ def fingerprint(text: Column, lexicon: Lexicon) -> Column:
         return F.array_join(F.concat(F.array(whole), *(_signatures(found, part) for part in THINNING)), ".")
 
     banded = lambda all_terms: let(F.filter(all_terms, lexicon.holds), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(all_terms))
-    return let(F.array_sort(let(terms(text), banded)), signed)
+    return let(F.sort_array(let(terms(text), banded)), signed)
 
 
 def likeness(a: Column, b: Column) -> Column:
