@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
-from ..operators import quality, roster
+from ..operators import possession, quality, roster
 from ..sources import frames as frame_source
 
 
@@ -73,3 +73,15 @@ def player_form_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and week: frames played, boost and the team's scoring rate, over the valid frames."""
     return roster.weekly_player_form(frame_source.valid_frames(spark, data_dir),
                                      frame_source.read_table(spark, data_dir, "match_players"))
+
+
+def frame_possession_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid frame, who holds the ball and each team's recent touches: model inputs that are known during play."""
+    return possession.with_possession(frame_source.valid_frames(spark, data_dir),
+                                      frame_source.read_table(spark, data_dir, "ball_touches"))
+
+
+def segment_outcome_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per play segment of valid frames, its length, the scoring team and how much that team attacked."""
+    return possession.segment_outcomes(frame_source.valid_frames(spark, data_dir),
+                                       frame_source.read_table(spark, data_dir, "ball_touches"))

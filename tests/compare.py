@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PROJECT_TABLES = ("game_frames", "frame_csv_lines", "matches", "match_players")
+PROJECT_TABLES = ("game_frames", "frame_csv_lines", "matches", "match_players", "ball_touches")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

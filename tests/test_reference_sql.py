@@ -60,6 +60,8 @@ JOBS = {
     "scoring_rate_by_arena": (reports.scoring_rate_by_arena, ["arena_key"], 1e-12),
     "player_slot_long": (reports.player_slot_long, ["frame_id", "slot"], 0),
     "player_boost_stats": (reports.player_boost_stats, ["player_key"], 1e-12),
+    "frame_possession_features": (reports.frame_possession_features, ["frame_id"], 1e-12),
+    "segment_outcome_features": (reports.segment_outcome_features, ["match_id", "event_id"], 1e-12),
     "player_form_over_time": (reports.player_form_over_time, ["player_key", "week"], 1e-12),
     "ball_position_hexbin": (profiles.ball_position_hexbin, ["class", "col", "row"], 1e-9),
     "kernel_density_by_class": (profiles.kernel_density_by_class, ["variable", "class", "point"], 1e-9),
