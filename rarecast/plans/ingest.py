@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources import csv_lines
@@ -17,6 +18,19 @@ def ingest_frame_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return csv_lines.typed_long_values(spark.read.parquet(paths["frames"]))
 
 
+def valid_csv_frames(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load the lines and return their valid frames, known by file and line number.
+
+    Writes the loaded frames, the rejected lines (``quarantine``) and the frames
+    that break a validation rule (``invalid_frames``) under ``out_dir``.
+    """
+    paths = csv_lines.load(lines, out_dir)
+    frames = lines.sparkSession.read.parquet(paths["frames"])
+    valid, invalid = frame_source.split_valid(frames.withColumn("frame_id", F.concat_ws(":", "file_name", "line_no")))
+    invalid.write.mode("overwrite").parquet(f"{out_dir}/invalid_frames")
+    return valid
+
+
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.rejected_lines(frame_source.read_table(spark, data_dir, "frame_csv_lines"))
 

@@ -8,6 +8,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,18 @@ from ..operators import metrics, sampling, validation
 from ..operators.models import BalancedLogistic, BalancedTree, with_prediction
 from ..operators.prep import MedianImputer, PopulationScaler, balanced_weights
 from ..session import scratch_path
-from . import modeling
+from ..sources import frames as frame_source
+from . import ingest, modeling
 from .modeling import INPUTS
 
 TREE_NAME, LOGISTIC_NAME = "decision_tree", "logistic_regression"
 DEPTH_GRID = (2, 4, 6, 8, 10, 12)
 C_GRID = (0.01, 0.1, 1.0, 10.0)
+FEATURE_SETS = {
+    "all": INPUTS,
+    "no_event_time": [c for c in INPUTS if c != "event_time"],
+    "raw": [c for c in INPUTS if c not in preset.DERIVED_FEATURES],
+}
 
 
 # ---------------------------------------------------------------- preparation
@@ -121,17 +129,40 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation
 
+def _scorers(inputs: Sequence[str], scaler: PopulationScaler | None) -> dict[str, validation.Scorer]:
+    """Both models on these inputs; without a scaler, it is fitted on each fold's training part."""
+    return {TREE_NAME: validation.tree_scorer(BalancedTree(inputs)),
+            LOGISTIC_NAME: validation.logistic_scorer(BalancedLogistic(inputs), scaler)}
+
+
 def _cv_folds(spark: SparkSession, data_dir: str, sample_size: int | None, refit_scaler: bool = False) -> DataFrame:
     """Accuracy per model and fold over all valid frames, or a stratified sample of ``sample_size`` of them."""
-    prepared = modeling.prepare(spark, data_dir, sample_size=sample_size)
-    table = prepared.table
-    scorers = {TREE_NAME: validation.tree_scorer(BalancedTree(INPUTS))}
-    if refit_scaler:
-        scorers[LOGISTIC_NAME] = validation.logistic_scorer(BalancedLogistic(INPUTS), None, INPUTS)
-    else:
-        scaler = PopulationScaler.fit(table.where(F.col("split") == "train"), INPUTS)
-        scorers[LOGISTIC_NAME] = validation.logistic_scorer(BalancedLogistic(INPUTS), scaler)
-    return validation.cross_validate(table, scorers, range(1, preset.CV_FOLDS + 1))
+    table = modeling.prepare(spark, data_dir, sample_size=sample_size).table
+    scaler = None if refit_scaler else PopulationScaler.fit(table.where(F.col("split") == "train"), INPUTS)
+    return validation.cross_validate(table, _scorers(INPUTS, scaler), range(1, preset.CV_FOLDS + 1))
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str, feature_sets: dict[str, Sequence[str]] | None = None,
+                           metric_names: Sequence[str] = ("accuracy", "roc_auc"), seed: int = preset.SEED) -> DataFrame:
+    """Mean and deviation of each metric over the folds, per list of inputs and model.
+
+    Shows what a model loses without some inputs, such as ``event_time``, which
+    is unknown during play. All lists are compared on the same folds.
+    """
+    feature_sets = feature_sets or FEATURE_SETS
+    validation.check_metrics(metric_names)
+    every_input = list(dict.fromkeys(c for inputs in feature_sets.values() for c in inputs))
+    prepared = modeling.prepare(spark, data_dir, sample_size=None, seed=seed, inputs=every_input)
+    scaler = PopulationScaler.fit(prepared.table.where(F.col("split") == "train"), every_input)
+    scorers = {(name, model): scorer for name, inputs in feature_sets.items()
+               for model, scorer in _scorers(list(inputs), scaler).items()}
+    scores = validation.held_out_scores(prepared.table, scorers, ["feature_set", "model"], range(1, preset.CV_FOLDS + 1))
+    sizes = F.create_map(*[F.lit(x) for name, inputs in feature_sets.items() for x in (name, len(inputs))])
+    per_fold = validation.fold_metrics(scores.checkpoint(eager=True), ["feature_set", "model", "fold"], metric_names)
+    return per_fold.groupBy("feature_set", "model", "metric").agg(
+        F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("std_score")).select(
+        "feature_set", "model", "metric", sizes[F.col("feature_set")].alias("feature_count"),
+        F.lit(prepared.rows).cast("long").alias("rows"), "mean_score", "std_score")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
@@ -235,20 +266,19 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_metrics(scores, SWEEP_THRESHOLDS, score="probability", by=["model"])
 
 
-def run_model_comparison(spark: SparkSession, data_dir: str, out_dir: str, sample_size: int = preset.SAMPLE_SIZE,
-                         seed: int = preset.SEED, target: str = preset.TARGET) -> DataFrame:
-    """The end-to-end run. Writes every result table under ``out_dir`` and returns the comparison.
+def compare_models(frames: DataFrame, out_dir: str, sample_size: int | None = preset.SAMPLE_SIZE, seed: int = preset.SEED,
+                   target: str = preset.TARGET, inputs: Sequence[str] = INPUTS) -> DataFrame:
+    """The end-to-end run over valid frames. Writes every result table under ``out_dir`` and returns the comparison.
 
     Tables written: comparison, holdout_scores, confusion_matrices, roc_curves,
     classification_reports, cv_folds, tree_nodes, feature_importance, models/.
     """
-    prepared = modeling.prepare(spark, data_dir, sample_size=sample_size, seed=seed, target=target)
+    spark = frames.sparkSession
+    prepared = modeling.prepare_frames(frames, sample_size=sample_size, seed=seed, target=target, inputs=inputs)
     fitted = modeling.fit_models(prepared)
     scores = modeling.holdout_scores(prepared, fitted).checkpoint(eager=True)
     table = prepared.table
-    scaler = fitted.scaler
-    scorers = {TREE_NAME: validation.tree_scorer(BalancedTree(INPUTS)),
-               LOGISTIC_NAME: validation.logistic_scorer(BalancedLogistic(INPUTS), scaler)}
+    scorers = _scorers(prepared.inputs, fitted.scaler)
     folds = validation.cross_validate(table, scorers, range(1, preset.CV_FOLDS + 1))
 
     sizes = table.groupBy().agg(F.count(F.lit(1)).alias("sample_rows"),
@@ -261,7 +291,7 @@ def run_model_comparison(spark: SparkSession, data_dir: str, out_dir: str, sampl
     err = validation.cv_error_rates(folds).groupBy("model").agg(F.first("mean_error").alias("cv_mean_error"),
                                                                  F.first("std_error").alias("cv_std_error"))
     comparison = (acc.join(auc, "model").join(cv, "model").join(err, "model").select(
-        "model", F.lit(target).alias("target"), F.lit(len(INPUTS)).alias("feature_count"),
+        "model", F.lit(target).alias("target"), F.lit(len(prepared.inputs)).alias("feature_count"),
         F.lit(sizes["sample_rows"]).cast("long").alias("sample_rows"),
         F.lit(sizes["train_rows"]).cast("long").alias("train_rows"),
         F.lit(sizes["test_rows"]).cast("long").alias("test_rows"),
@@ -285,6 +315,22 @@ def run_model_comparison(spark: SparkSession, data_dir: str, out_dir: str, sampl
     return spark.read.parquet(f"{out_dir}/comparison")
 
 
+def run_model_comparison(spark: SparkSession, data_dir: str, out_dir: str, **options) -> DataFrame:
+    """``compare_models`` of the folder's valid frames."""
+    return compare_models(frame_source.valid_frames(spark, data_dir), out_dir, **options)
+
+
+def csv_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The end-to-end run from raw CSV export lines, over all their valid frames.
+
+    Besides the run's tables, the loaded frames, the rejected lines and the
+    invalid frames are written under ``out_dir``, the latter two with reasons.
+    """
+    out_dir = out_dir or scratch_path(spark, "csv_model_comparison")
+    valid = ingest.valid_csv_frames(frame_source.read_table(spark, data_dir, "frame_csv_lines"), f"{out_dir}/load")
+    return compare_models(valid, out_dir, sample_size=None)
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_comparison(spark, data_dir, scratch_path(spark, "model_comparison"))
 
@@ -296,8 +342,6 @@ def batch_score_frames(spark: SparkSession, data_dir: str, out_dir: str | None =
     Models are loaded from ``models_dir`` when given, else fitted on the
     hold-out training rows and saved beside the scores.
     """
-    from ..sources import frames as frame_source
-
     out_dir = out_dir or scratch_path(spark, "batch_scores")
     if models_dir is None:
         prepared = modeling.prepare(spark, data_dir, k=None)

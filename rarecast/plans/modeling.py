@@ -7,6 +7,7 @@ reread it rather than its lineage, and a lost executor costs one partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..operators import features, sampling
-from ..operators.models import BalancedLogistic, BalancedTree, LogisticModel, TreeModel, with_prediction
+from ..operators.models import BalancedLogistic, BalancedTree, LogisticModel, TreeModel
 from ..operators.prep import MedianImputer, PopulationScaler, balanced_weights
 from ..sources import frames as frame_source
 
@@ -45,30 +46,40 @@ class Prepared:
     table: DataFrame
     imputer: MedianImputer
     rows: int
+    inputs: list[str]
 
 
-def prepare(spark: SparkSession, data_dir: str, sample_size: int | None = preset.SAMPLE_SIZE,
-            seed: int = preset.SEED, target: str = preset.TARGET, test_share: float = preset.TEST_SHARE,
-            k: int | None = preset.CV_FOLDS, medians_from: str = "sample") -> Prepared:
-    """Sample (all frames if fewer), impute, then mark the split and the folds.
+def prepare_frames(frames: DataFrame, sample_size: int | None = preset.SAMPLE_SIZE, seed: int = preset.SEED,
+                   target: str = preset.TARGET, test_share: float = preset.TEST_SHARE, k: int | None = preset.CV_FOLDS,
+                   medians_from: str = "sample", inputs: Sequence[str] = INPUTS) -> Prepared:
+    """Sample valid frames (all if fewer), impute, then mark the split and the folds.
 
     ``medians_from`` is 'sample' (medians over the whole sample) or 'train'
     (over the training rows only); ``k=None`` skips the folds. The marked
     table is hash-partitioned on frame_id (``fit_partitions``) and
     checkpointed once; every fit reads that checkpoint.
     """
-    inputs = features.model_inputs(frame_source.valid_frames(spark, data_dir), label=target)
-    counts = sampling.class_counts(inputs, "label")
+    spark, inputs = frames.sparkSession, list(inputs)
+    unknown = set(inputs) - set(frames.columns) - set(preset.DERIVED_FEATURES)
+    if unknown:
+        raise ValueError(f"unknown model inputs: {sorted(unknown)}")
+    df = features.model_inputs(frames, label=target, inputs=inputs)
+    counts = sampling.class_counts(df, "label")
     if sample_size is not None:
-        inputs, counts = sampling.draw_or_all(inputs, "label", preset.FRAME_KEY, sample_size, seed, counts=counts)
-    marked = sampling.stratified_split(inputs, "label", preset.FRAME_KEY, test_share, seed, counts=counts)
+        df, counts = sampling.draw_or_all(df, "label", preset.FRAME_KEY, sample_size, seed, counts=counts)
+    marked = sampling.stratified_split(df, "label", preset.FRAME_KEY, test_share, seed, counts=counts)
     if k:
         marked = sampling.stratified_folds(marked, "label", preset.FRAME_KEY, k, seed, counts=counts)
-    parts = fit_partitions(spark, int(sum(counts.values())))
-    marked = marked.repartition(parts, preset.FRAME_KEY).checkpoint(eager=True)
+    rows = int(sum(counts.values()))
+    marked = marked.repartition(fit_partitions(spark, rows), preset.FRAME_KEY).checkpoint(eager=True)
     fit_rows = marked.where(F.col("split") == "train") if medians_from == "train" else marked
-    imputer = MedianImputer.fit(fit_rows, INPUTS)
-    return Prepared(imputer.transform(marked), imputer, int(sum(counts.values())))
+    imputer = MedianImputer.fit(fit_rows, inputs)
+    return Prepared(imputer.transform(marked), imputer, rows, inputs)
+
+
+def prepare(spark: SparkSession, data_dir: str, **options) -> Prepared:
+    """``prepare_frames`` of the folder's valid frames."""
+    return prepare_frames(frame_source.valid_frames(spark, data_dir), **options)
 
 
 @dataclass
@@ -82,18 +93,19 @@ def fit_models(prepared: Prepared, tree: BalancedTree | None = None,
                logistic: BalancedLogistic | None = None) -> Fitted:
     """Fit both models on the training rows: the tree unscaled, the logistic model on z-scores."""
     train = prepared.table.where(F.col("split") == "train")
-    tree_model = (tree or BalancedTree(INPUTS)).fit(balanced_weights(train, "label"))
-    scaler = PopulationScaler.fit(train, INPUTS)
-    logit = (logistic or BalancedLogistic(INPUTS)).fit(balanced_weights(scaler.transform(train), "label"))
+    tree_model = (tree or BalancedTree(prepared.inputs)).fit(balanced_weights(train, "label"))
+    scaler = PopulationScaler.fit(train, prepared.inputs)
+    logit = (logistic or BalancedLogistic(prepared.inputs)).fit(balanced_weights(scaler.transform(train), "label"))
     return Fitted(tree_model, scaler, logit)
 
 
 def score_both(df: DataFrame, fitted: Fitted) -> DataFrame:
     """Tree and logistic probability and prediction on rows holding the imputed inputs."""
     tree_p = fitted.tree.probability()
-    scaled = {c: (F.col(c) - F.lit(fitted.scaler.means[c])) / F.lit(fitted.scaler.scales[c]) for c in INPUTS}
+    scaled = {c: (F.col(c) - F.lit(fitted.scaler.means[c])) / F.lit(fitted.scaler.scales[c])
+              for c in fitted.logistic.coefficients}
     margin = F.lit(fitted.logistic.intercept)
-    for c in INPUTS:
+    for c in scaled:
         margin = margin + F.lit(fitted.logistic.coefficients[c]) * scaled[c]
     logit_p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     return (df.withColumn("tree_probability", tree_p)
@@ -113,10 +125,6 @@ def holdout_scores(prepared: Prepared, fitted: Fitted) -> DataFrame:
     return tree.unionByName(logit)
 
 
-def tree_with_prediction(df: DataFrame, model: TreeModel) -> DataFrame:
-    return with_prediction(df, model.probability())
-
-
 # ---------------------------------------------------------------- saved models
 
 def save_models(spark: SparkSession, prepared: Prepared, fitted: Fitted, path: str) -> str:
@@ -140,18 +148,19 @@ def load_models(spark: SparkSession, path: str) -> tuple[MedianImputer, Fitted]:
     from ..operators.models import Node
 
     medians = {r["feature"]: r["median"] for r in spark.read.parquet(f"{path}/medians").collect()}
+    inputs = list(medians)
     sc = spark.read.parquet(f"{path}/scaler").collect()
     scaler = PopulationScaler({r["feature"]: r["mean"] for r in sc}, {r["feature"]: r["scale"] for r in sc})
     nodes = sorted(spark.read.parquet(f"{path}/tree").collect(), key=lambda r: r["node_id"])
-    tree = TreeModel(INPUTS, [Node(r["node_id"], r["parent_id"], r["depth"], r["feature"], r["threshold"], r["rows"],
+    tree = TreeModel(inputs, [Node(r["node_id"], r["parent_id"], r["depth"], r["feature"], r["threshold"], r["rows"],
                                    r["weight"], r["probability"], r["left"], r["right"]) for r in nodes])
     terms = {r["term"]: r["coefficient"] for r in spark.read.parquet(f"{path}/logistic").collect()}
-    logit = LogisticModel(INPUTS, terms["intercept"], {c: terms[c] for c in INPUTS})
-    return MedianImputer({c: medians[c] for c in INPUTS}), Fitted(tree, scaler, logit)
+    logit = LogisticModel(inputs, terms["intercept"], {c: terms[c] for c in inputs})
+    return MedianImputer(medians), Fitted(tree, scaler, logit)
 
 
 def score_frames(frames_df: DataFrame, imputer: MedianImputer, fitted: Fitted) -> DataFrame:
     """Scores of frames from their raw columns: derive, impute with the fitted medians, apply both models."""
-    inputs = imputer.transform(features.model_inputs(frames_df))
+    inputs = imputer.transform(features.model_inputs(frames_df, inputs=list(imputer.medians)))
     return score_both(inputs, fitted).select("frame_id", "tree_probability", "tree_prediction",
                                              "logistic_probability", "logistic_prediction")

@@ -48,3 +48,27 @@ def test_cross_validation_takes_all_frames_or_a_sample(spark, sf0001):
     held_out = [c for c in part.columns if c in ("rows", "test_rows", "frames")]
     for column in held_out:
         assert part.groupby("model")[column].sum().eq(500).all() and whole.groupby("model")[column].sum().gt(500).all()
+
+
+def test_run_from_csv_lines(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="rarecast-csv-run-")
+    rows = model_jobs.csv_model_comparison(spark, sf0001, out).collect()
+    loaded, invalid = (spark.read.parquet(f"{out}/load/{name}") for name in ("frames", "invalid_frames"))
+    assert {r.model for r in rows} == {"decision_tree", "logistic_regression"}
+    for r in rows:
+        assert r.sample_rows == loaded.count() - invalid.count() == r.train_rows + r.test_rows
+        assert r.test_rows == -(-r.sample_rows // 5) and r.feature_count == 28
+    assert invalid.where("reason IS NULL").count() == 0
+
+
+def test_feature_sets_share_folds_and_metrics(spark, sf0001):
+    sets = {"all": model_jobs.INPUTS, "ball": ["ball_speed", "ball_pos_y"]}
+    found = {(r.feature_set, r.model, r.metric): r for r in model_jobs.feature_set_comparison(spark, sf0001, sets).collect()}
+    assert len(found) == 8 and {r.feature_count for r in found.values()} == {28, 2}
+    for r in model_jobs.cv_summary(spark, sf0001).collect():
+        own = found["all", r.model, "accuracy"]
+        assert (own.mean_score, own.std_score) == pytest.approx((r.mean_accuracy, r.std_accuracy), abs=1e-9)
+    with pytest.raises(ValueError, match="unknown metrics"):
+        model_jobs.feature_set_comparison(spark, sf0001, sets, ["precision"])
+    with pytest.raises(ValueError, match="unknown model inputs"):
+        model_jobs.feature_set_comparison(spark, sf0001, {"odd": ["no_such_column"]})
