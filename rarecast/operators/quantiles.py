@@ -1,33 +1,28 @@
 """Exact and approximate quantiles per group, without holding a group in one task.
 
-``percentile`` keeps every distinct value of a group in one aggregation
-buffer, which does not survive a group of billions of values. The exact
-method here needs three passes over the input and only small tables:
-
-1. n, min and max per group;
-2. row counts per (group, equal-width bucket of the value), whose running
-   totals say which bucket holds each wanted rank;
-3. value counts of the rows in those few buckets only, whose running totals
-   give the value at each wanted rank.
-
-Quantiles interpolate linearly between sorted values at the 0-based
-position (n - 1) p, like ``percentile`` and NumPy's default. When every
-group has few distinct values (checked with an approximate distinct count
-first), one ``percentile`` aggregate gives the same answer in one pass.
+The exact method narrows down where each wanted rank lies. A stretch of values
+is cut into equal-width buckets, one aggregate counts the rows in each and
+notes their smallest and largest value, and the bucket holding the rank is the
+next stretch. It ends when a stretch holds a single value. Each pass returns
+one row per wanted rank, and no task ever holds more than the bucket counts,
+however many distinct values there are and however far out the largest lies.
+
+Quantiles interpolate linearly between sorted values at the 0-based position
+(n - 1) p, like ``percentile`` and NumPy's default.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-# Equal-width buckets per group in the second pass.
-BUCKETS = 4096
-# Groups with at most this many distinct values (approximately counted) use
-# Spark's exact ``percentile``, whose buffer then holds a bounded value map.
-PERCENTILE_MAX_DISTINCT = 100_000
+# Equal-width buckets per stretch of values.
+BUCKETS = 1 << 14
 
 
 def unpivot_values(df: DataFrame, columns: Sequence[str], name: str = "feature", value: str = "value",
@@ -39,58 +34,56 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], name: str = "feature",
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = BUCKETS, percentile_max_distinct: int = PERCENTILE_MAX_DISTINCT) -> DataFrame:
-    """(by..., p, value) with exact interpolated quantiles of non-NULL ``value``.
+                    buckets: int = BUCKETS) -> DataFrame:
+    """(by..., p, value) with exact interpolated quantiles of ``value``.
 
-    Groups with no value are absent. The number of groups must be modest
-    (their statistics are broadcast), which holds for features and classes.
+    Rows with a missing group or value are left out, and so are groups without
+    a value. Infinite values raise an error. The input is read once per pass,
+    about log(distinct values) / log(buckets) times, so pass a stored table.
+    The number of groups must be modest, which holds for features and classes.
     """
     by = list(by)
-    rows = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    distinct = rows.groupBy(*by).agg(F.approx_count_distinct("_v", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-    if distinct is not None and distinct <= percentile_max_distinct:
-        probs_list = [float(p) for p in probs]
-        q = rows.groupBy(*by).agg(F.percentile("_v", probs_list).alias("_q"))
-        return q.select(*by, F.posexplode("_q").alias("_i", value)).select(
-            *by, F.element_at(F.array(*[F.lit(p) for p in probs_list]), F.col("_i") + 1).alias("p"), value)
-    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                  F.max("_v").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / span * buckets),
-                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    bucketed = rows.join(F.broadcast(stats), on=by).withColumn("_b", bucket).select(*by, "_b", "_v")
-
-    # Wanted ranks (1-based): the two neighbours of position (n - 1) p.
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (stats.select(*by, "_n", F.explode(probs_arr).alias("p"))
-               .withColumn("_pos", (F.col("_n") - 1) * F.col("p"))
-               .withColumn("_r_lo", F.floor("_pos").cast("long") + 1)
-               .withColumn("_r_hi", F.least(F.col("_r_lo") + 1, F.col("_n")))
-               .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
-    wanted = (targets.select(*by, F.explode(F.array("_r_lo", "_r_hi")).alias("_r")).distinct())
-
-    counts = bucketed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    hit = (F.broadcast(wanted).join(counts, on=by)
-           .where((F.col("_r") > F.col("_start")) & (F.col("_r") <= F.col("_start") + F.col("_c")))
-           .select(*by, "_b", "_r", "_start"))
-
-    hit_buckets = hit.select(*by, "_b").distinct()
-    in_hit = bucketed.join(F.broadcast(hit_buckets), on=[*by, "_b"])
-    vcounts = in_hit.groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    upto = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    vcounts = vcounts.withColumn("_cum", F.sum("_vc").over(upto))
-    ranked = (vcounts.join(F.broadcast(hit), on=[*by, "_b"])
-              .where((F.col("_r") - F.col("_start") <= F.col("_cum"))
-                     & (F.col("_r") - F.col("_start") > F.col("_cum") - F.col("_vc")))
-              .select(*by, "_r", "_v"))
-
-    lo = ranked.select(*by, F.col("_r").alias("_r_lo"), F.col("_v").alias("_v_lo"))
-    hi = ranked.select(*by, F.col("_r").alias("_r_hi"), F.col("_v").alias("_v_hi"))
-    out = targets.join(lo, on=[*by, "_r_lo"]).join(hi, on=[*by, "_r_hi"])
-    q = F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))
-    return out.select(*by, "p", F.when(F.col("_frac") == 0, F.col("_v_lo")).otherwise(q).alias(value))
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).dropna()
+    groups = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
+    if any(math.isinf(g["hi"] - g["lo"]) or math.isinf(g["hi"]) for g in groups):
+        raise ValueError(f"infinite values in {value}")
+    keys = StructType([df.schema[c] for c in by])
+    names = [tuple(g[c] for c in by) for g in groups]
+    # Wanted (group, 0-based rank) -> the stretch it lies in: smallest and largest value, rows before it.
+    places = {(i, rank): (g["lo"], g["hi"], 0) for i, g in enumerate(groups) for p in probs
+              for rank in (math.floor((g["n"] - 1) * p), math.ceil((g["n"] - 1) * p))}
+    while wide := {wanted: place for wanted, place in places.items() if place[0] < place[1]}:
+        places |= _narrowed(rows, keys, names, wide, buckets)
+
+    def quantile(i: int, p: float) -> float:
+        at = (groups[i]["n"] - 1) * p
+        low, high = places[i, math.floor(at)][0], places[i, math.ceil(at)][0]
+        return low + (at - math.floor(at)) * (high - low)
+
+    found = [(*name, float(p), quantile(i, p)) for i, name in enumerate(names) for p in probs]
+    return df.sparkSession.createDataFrame(found, StructType([*keys.fields]).add("p", "double").add(value, "double"))
+
+
+def _narrowed(rows: DataFrame, keys: StructType, names: list[tuple], wide: dict, buckets: int) -> dict:
+    """For each wanted rank, the bucket of its stretch that holds it, as a new stretch."""
+    stretches = defaultdict(list)
+    for (i, rank), place in wide.items():
+        stretches[i, *place].append(rank)
+    groups = [i for i, *_ in stretches]
+    schema = StructType([*keys.fields]).add("_id", "integer").add("_lo", "double").add("_hi", "double").add("_before", "long").add("_ranks", ArrayType(LongType()))
+    # One row per stretch: no more than there are wanted ranks.
+    table = F.broadcast(rows.sparkSession.createDataFrame(
+        [(*names[i], at, *place, ranks) for at, ((i, *place), ranks) in enumerate(stretches.items())], schema))
+    share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+    bucket = F.least(F.floor(share * buckets), F.lit(buckets - 1)).alias("_bucket")
+    counts = rows.join(table, keys.names).where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).groupBy("_id", bucket).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    so_far = F.sum("n").over(Window.partitionBy("_id").orderBy("_bucket"))
+    counts = counts.withColumn("start", so_far - F.col("n")).join(table.select("_id", "_before", "_ranks"), "_id")
+    start = F.col("_before") + F.col("start")
+    found = counts.select("_id", F.explode("_ranks").alias("rank"), "lo", "hi", start.alias("start"), "n").where(
+        (F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("start") + F.col("n")))
+    return {(groups[r["_id"]], r["rank"]): (r["lo"], r["hi"], r["start"]) for r in found.collect()}
 
 
 def approximate_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],

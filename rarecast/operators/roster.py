@@ -68,14 +68,30 @@ def handle_groups(players: DataFrame) -> DataFrame:
         F.count_distinct("match_id", "slot").alias("slots"))
 
 
+def _seated_totals(frames: DataFrame, players: DataFrame, sums: dict[str, dict[str, Column]], by=()) -> DataFrame:
+    """Totals of each match and slot (and ``by``) with the seated player's key.
+
+    ``sums`` names, per team, further values to add up. Frames are added up
+    before they meet the roster, so the join takes six rows per match, not per frame.
+    """
+    totals = [F.count(F.lit(1)).alias("frames")]
+    for slot in preset.SLOTS:
+        totals += [F.count(f"p{slot}_boost").alias(f"present_{slot}"), F.sum(f"p{slot}_boost").alias(f"boost_{slot}")]
+    totals += [F.sum(value).alias(f"{name}_{team}") for team, values in sums.items() for name, value in values.items()]
+    per_match = frames.groupBy("match_id", *by).agg(*totals)
+    slots = [F.struct(F.lit(slot).alias("slot"), F.col(f"present_{slot}").alias("present"), F.col(f"boost_{slot}").alias("boost"),
+                      *[F.col(f"{name}_{team}").alias(name) for name in sums.get(team, ())])
+             for team, of_team in preset.TEAM_SLOTS.items() for slot in of_team]
+    long = per_match.select("match_id", *by, "frames", F.explode(F.array(*slots)).alias("s")).select("match_id", *by, "frames", "s.*")
+    keyed = roster(players).select("match_id", "slot", player_key(F.col("player_handle")).alias("player_key"))
+    return long.join(broadcast_if_small(keyed), on=["match_id", "slot"], how="inner")
+
+
 def boost_by_player(frames: DataFrame, players: DataFrame) -> DataFrame:
     """Per player across matches: frame-slot pairs, present frames, mean boost, matches."""
-    long = slots_long(frames, fields=("boost",))
-    keyed = roster(players).select("match_id", "slot", player_key(F.col("player_handle")).alias("player_key"))
-    j = long.join(broadcast_if_small(keyed), on=["match_id", "slot"], how="inner")
-    return j.groupBy("player_key").agg(
-        F.count(F.lit(1)).alias("frames"), F.count("boost").alias("present_frames"),
-        F.avg("boost").alias("mean_boost"), F.count_distinct("match_id").alias("matches"))
+    return _seated_totals(frames, players, {}).groupBy("player_key").agg(
+        F.sum("frames").alias("frames"), F.sum("present").alias("present_frames"),
+        F.try_divide(F.sum("boost"), F.sum("present")).alias("mean_boost"), F.count_distinct("match_id").alias("matches"))
 
 
 def latest_versions(matches: DataFrame, key: str = "match_id", version: str = "updated_at") -> DataFrame:
@@ -94,19 +110,26 @@ def arena_key(arena: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(arena, r"(?U)\s+", " ")))
 
 
+def rate_by_arena(frames: DataFrame, matches: DataFrame, label: str) -> DataFrame:
+    """Per normalised arena name of the latest match metadata: matches, frames and the label's mean.
+
+    Frames are added up per match first, so the join takes one row per match.
+    """
+    arenas = latest_versions(matches.select("match_id", "updated_at", "arena")).select("match_id", arena_key(F.col("arena")).alias("arena_key"))
+    per_match = frames.groupBy("match_id").agg(F.count(F.lit(1)).alias("frames"), F.sum(label).alias("positives"))
+    return per_match.join(arenas, "match_id").groupBy("arena_key").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("frames").alias("frames"), (F.sum("positives") / F.sum("frames")).alias("positive_rate"))
+
+
 def weekly_player_form(frames: DataFrame, players: DataFrame) -> DataFrame:
     """Per player key and calendar week (Monday start) of frame_ts: frames played,
     present frames, mean boost, and the scoring rate of the player's team label.
 
-    The slot-long frames meet the keyed roster once (broadcast when small);
-    the weekly aggregate is partial-then-final, so the players seen in every
-    match are no hotter than the others.
+    ``frames`` are valid ones, whose labels are 0 or 1.
     """
-    team_label = F.when(F.col("team") == "A", F.col(preset.LABEL_A)).otherwise(F.col(preset.LABEL_B))
-    weekly = frames.withColumn("_week", F.to_date(F.date_trunc("week", F.col("frame_ts"))))
-    long = slots_long(weekly, fields=("boost",), keep=("_week", preset.LABEL_A, preset.LABEL_B))
-    keyed = roster(players).select("match_id", "slot", player_key(F.col("player_handle")).alias("player_key"))
-    j = long.join(broadcast_if_small(keyed), on=["match_id", "slot"], how="inner")
-    return j.groupBy("player_key", F.col("_week").alias("week")).agg(
-        F.count(F.lit(1)).alias("frames"), F.count("boost").alias("present_frames"),
-        F.avg("boost").alias("mean_boost"), F.avg(team_label.cast("double")).alias("team_scoring_rate"))
+    weekly = frames.withColumn("week", F.to_date(F.date_trunc("week", F.col("frame_ts"))))
+    goals = {team: {"scoring": F.col(label)} for team, label in preset.TEAM_LABEL.items()}
+    return _seated_totals(weekly, players, goals, by=["week"]).groupBy("player_key", "week").agg(
+        F.sum("frames").alias("frames"), F.sum("present").alias("present_frames"),
+        F.try_divide(F.sum("boost"), F.sum("present")).alias("mean_boost"),
+        (F.sum("scoring") / F.sum("frames")).alias("team_scoring_rate"))

@@ -17,7 +17,7 @@ from .. import preset
 from ..operators import metrics, sampling, validation
 from ..operators.models import BalancedLogistic, BalancedTree, with_prediction
 from ..operators.prep import MedianImputer, PopulationScaler, balanced_weights
-from ..session import scratch_path
+from ..session import checkpointed, scratch_path
 from ..sources import frames as frame_source
 from . import ingest, modeling
 from .modeling import INPUTS
@@ -34,24 +34,24 @@ FEATURE_SETS = {
 
 # ---------------------------------------------------------------- preparation
 
-def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+def _imputed_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All labelled frames with imputed inputs, stored once and partitioned by their number."""
     df = modeling.labelled_inputs(spark, data_dir)
-    return MedianImputer.fit(df, INPUTS).transform(df).select("frame_id", *INPUTS, "label")
+    df = checkpointed(df.repartition(modeling.fit_partitions(spark, df.count()), preset.FRAME_KEY))
+    return MedianImputer.fit(df, INPUTS).transform(df)
+
+
+def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _imputed_all(spark, data_dir).select("frame_id", *INPUTS, "label")
 
 
 def median_impute_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = sampling.stratified_split(modeling.labelled_inputs(spark, data_dir), "label", preset.FRAME_KEY,
-                                   preset.TEST_SHARE, preset.SEED)
+    df = checkpointed(sampling.stratified_split(modeling.labelled_inputs(spark, data_dir), "label", preset.FRAME_KEY,
+                                                preset.TEST_SHARE, preset.SEED))
     imputer = MedianImputer.fit(df.where(F.col("split") == "train"), INPUTS)
     return imputer.transform(df).select("frame_id", "split", *INPUTS, "label")
 
 
-def _imputed_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = modeling.labelled_inputs(spark, data_dir)
-    df = df.repartition(spark.sparkContext.defaultParallelism, preset.FRAME_KEY).checkpoint(eager=True)
-    return MedianImputer.fit(df, INPUTS).transform(df)
-
-
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _imputed_all(spark, data_dir)
     return PopulationScaler.fit(df, INPUTS).transform(df).select("frame_id", *INPUTS)
@@ -129,7 +129,7 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-validation
 
-def _scorers(inputs: Sequence[str], scaler: PopulationScaler | None) -> dict[str, validation.Scorer]:
+def model_scorers(inputs: Sequence[str], scaler: PopulationScaler | None) -> dict[str, validation.Scorer]:
     """Both models on these inputs; without a scaler, it is fitted on each fold's training part."""
     return {TREE_NAME: validation.tree_scorer(BalancedTree(inputs)),
             LOGISTIC_NAME: validation.logistic_scorer(BalancedLogistic(inputs), scaler)}
@@ -139,7 +139,7 @@ def _cv_folds(spark: SparkSession, data_dir: str, sample_size: int | None, refit
     """Accuracy per model and fold over all valid frames, or a stratified sample of ``sample_size`` of them."""
     table = modeling.prepare(spark, data_dir, sample_size=sample_size).table
     scaler = None if refit_scaler else PopulationScaler.fit(table.where(F.col("split") == "train"), INPUTS)
-    return validation.cross_validate(table, _scorers(INPUTS, scaler), range(1, preset.CV_FOLDS + 1))
+    return validation.cross_validate(table, model_scorers(INPUTS, scaler), range(1, preset.CV_FOLDS + 1))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str, feature_sets: dict[str, Sequence[str]] | None = None,
@@ -155,7 +155,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, feature_sets: dic
     prepared = modeling.prepare(spark, data_dir, sample_size=None, seed=seed, inputs=every_input)
     scaler = PopulationScaler.fit(prepared.table.where(F.col("split") == "train"), every_input)
     scorers = {(name, model): scorer for name, inputs in feature_sets.items()
-               for model, scorer in _scorers(list(inputs), scaler).items()}
+               for model, scorer in model_scorers(list(inputs), scaler).items()}
     scores = validation.held_out_scores(prepared.table, scorers, ["feature_set", "model"], range(1, preset.CV_FOLDS + 1))
     sizes = F.create_map(*[F.lit(x) for name, inputs in feature_sets.items() for x in (name, len(inputs))])
     per_fold = validation.fold_metrics(scores.checkpoint(eager=True), ["feature_set", "model", "fold"], metric_names)
@@ -278,7 +278,7 @@ def compare_models(frames: DataFrame, out_dir: str, sample_size: int | None = pr
     fitted = modeling.fit_models(prepared)
     scores = modeling.holdout_scores(prepared, fitted).checkpoint(eager=True)
     table = prepared.table
-    scorers = _scorers(prepared.inputs, fitted.scaler)
+    scorers = model_scorers(prepared.inputs, fitted.scaler)
     folds = validation.cross_validate(table, scorers, range(1, preset.CV_FOLDS + 1))
 
     sizes = table.groupBy().agg(F.count(F.lit(1)).alias("sample_rows"),

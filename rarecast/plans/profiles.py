@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import preset
 from ..operators import binning, features, profile, quantiles, sampling
+from ..session import checkpointed
 from ..sources import frames as frame_source
 
 INPUTS = list(preset.MODEL_INPUTS)
@@ -91,17 +92,17 @@ def team_boost_values(df: DataFrame) -> DataFrame:
 
 
 def boost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.box_stats(team_boost_values(_valid(spark, data_dir)), ["team", "outcome"])
+    return profile.box_stats(checkpointed(team_boost_values(_valid(spark, data_dir))), ["team", "outcome"])
 
 
 def boost_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = team_boost_values(_valid(spark, data_dir))
+    values = checkpointed(team_boost_values(_valid(spark, data_dir)))
     stats = profile.box_stats(values, ["team", "outcome"])
     return profile.box_outliers(values, stats, ["team", "outcome"]).select("frame_id", "team", "outcome", "value")
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.feature_profile(_valid_features(spark, data_dir), INPUTS)
+    return profile.feature_profile(checkpointed(_valid_features(spark, data_dir).select(INPUTS)), INPUTS)
 
 
 def approximate_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

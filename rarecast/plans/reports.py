@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import preset
 from ..operators import possession, quality, roster
@@ -59,14 +58,8 @@ def player_boost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_rate_by_arena(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team A scoring rate per normalised arena, from each match's latest metadata."""
-    matches = frame_source.read_table(spark, data_dir, "matches").select("match_id", "updated_at", "arena")
-    latest = roster.latest_versions(matches)
-    arenas = latest.select("match_id", roster.arena_key(F.col("arena")).alias("arena_key"))
-    valid = frame_source.valid_frames(spark, data_dir).select("match_id", preset.TARGET)
-    j = valid.join(roster.broadcast_if_small(arenas), on="match_id", how="inner")
-    return j.groupBy("arena_key").agg(F.count_distinct("match_id").alias("matches"),
-                                      F.count(F.lit(1)).alias("frames"),
-                                      F.avg(F.col(preset.TARGET).cast("double")).alias("positive_rate"))
+    return roster.rate_by_arena(frame_source.valid_frames(spark, data_dir), frame_source.read_table(spark, data_dir, "matches"),
+                                preset.TARGET)
 
 
 def player_form_over_time(spark: SparkSession, data_dir: str) -> DataFrame:

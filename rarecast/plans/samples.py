@@ -19,6 +19,13 @@ def stratified_sample(spark: SparkSession, data_dir: str, n: int = preset.SAMPLE
     return sampling.stratified_sample(df, preset.TARGET, preset.FRAME_KEY, n, seed)
 
 
+def stratified_share_sample(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = preset.SEED) -> DataFrame:
+    """A tenth of the valid frames, rounded down, with the label's class ratio."""
+    df = frame_source.frame_view(frame_source.valid_frames(spark, data_dir))
+    counts = sampling.class_counts(df, preset.TARGET)
+    return sampling.stratified_sample(df, preset.TARGET, preset.FRAME_KEY, int(share * sum(counts.values())), seed, counts=counts)
+
+
 def sample_per_class(spark: SparkSession, data_dir: str, quotas=None, seed: int = preset.SEED) -> DataFrame:
     """Up to 10,000 non-scoring and 5,000 scoring frames, as for the position heatmap."""
     df = frame_source.frame_view(frame_source.valid_frames(spark, data_dir))

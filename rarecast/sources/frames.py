@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from .. import preset
+from ..session import checkpointed
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,7 +116,7 @@ def write_clean_frames(spark: SparkSession, data_dir: str, out_dir: str, mode: s
     Both keep every game_frames column; the quarantine adds ``reason``.
     Returns the two paths.
     """
-    valid, quarantine = split_valid(frames(spark, data_dir))
+    valid, quarantine = split_valid(checkpointed(frames(spark, data_dir)))
     paths = {"frames": f"{out_dir}/frames", "quarantine": f"{out_dir}/quarantine"}
     valid.write.mode(mode).parquet(paths["frames"])
     quarantine.write.mode(mode).parquet(paths["quarantine"])

@@ -135,14 +135,13 @@ def test_box_stats_and_outliers(spark):
     assert [r["value"] for r in out] == [100.0]
 
 
-@pytest.mark.parametrize("limit", [0, 100_000])
-@pytest.mark.parametrize("values", [[1.0, 2.0, 4.0, 10.0], [5.0], [3.0, 3.0, 3.0, 1.0, 9.0, 9.0, 9.0, 9.0],
+@pytest.mark.parametrize("buckets", [2, quantiles.BUCKETS])
+@pytest.mark.parametrize("values", [[1.0, 2.0, 4.0, 10.0], [5.0], [*np.linspace(0, 1, 500), 1e12], [3.0, 3.0, 3.0, 1.0, 9.0, 9.0, 9.0, 9.0],
                                     list(np.round(np.random.default_rng(9).normal(size=3000), 2))])
-def test_exact_quantiles_match_numpy(spark, values, limit):
+def test_exact_quantiles_match_numpy(spark, values, buckets):
     df = spark.createDataFrame([("g", float(v)) for v in values], "g string, value double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r["p"]: r["value"] for r in quantiles.exact_quantiles(df, ["g"], "value", probs,
-                                                                  percentile_max_distinct=limit).collect()}
+    got = {r["p"]: r["value"] for r in quantiles.exact_quantiles(df, ["g"], "value", probs, buckets).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
 
