@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
+from ..session import checkpointed
 
 FIELDS = list(preset.CSV_FIELDS)
 HEADER = ",".join(FIELDS)
@@ -91,7 +92,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line, reason) of every rejected physical line, copies included."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return _rejected(parse_lines(lines))
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def loaded_lines(lines: DataFrame) -> DataFrame:
@@ -99,7 +104,11 @@ def loaded_lines(lines: DataFrame) -> DataFrame:
 
     A trailing carriage return is no part of a line.
     """
-    ok = parse_lines(lines).where(F.col("reason").isNull())
+    return _loaded(parse_lines(lines))
+
+
+def _loaded(parsed: DataFrame) -> DataFrame:
+    ok = parsed.where(F.col("reason").isNull())
     # Identical lines have identical fields: a hash aggregate keeps the first line number.
     text = F.regexp_replace("line", r"\r\z", "").alias("line")
     return ok.groupBy("file_name", text).agg(F.min("line_no").alias("line_no"), F.first("_raw").alias("_raw"))
@@ -128,6 +137,7 @@ def typed_long_values(typed: DataFrame) -> DataFrame:
 def load(lines: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:
     """Write the typed table of loaded lines and the quarantine of rejected ones."""
     paths = {"frames": f"{out_dir}/frames", "quarantine": f"{out_dir}/quarantine"}
-    typed_frames(loaded_lines(lines)).write.mode(mode).parquet(paths["frames"])
-    rejected_lines(lines).write.mode(mode).parquet(paths["quarantine"])
+    parsed = checkpointed(parse_lines(lines))
+    typed_frames(_loaded(parsed)).write.mode(mode).parquet(paths["frames"])
+    _rejected(parsed).write.mode(mode).parquet(paths["quarantine"])
     return paths
