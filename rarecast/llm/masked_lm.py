@@ -4,29 +4,37 @@ The model predicts each word from the words on both of its sides. A document's
 score is the sum of the log-probabilities of all its words, so text that reads
 like the rest of the corpus scores high and shuffled or foreign text low.
 
-The vocabulary holds the corpus's most frequent words and shares a fixed number
-of places among all others by their hash. The network adds up one embedding for
-each neighbour and its place in the window, and ends in a softmax. It is trained
-on a share of all documents: every task trains a copy on its part, and the
-copies are averaged after each round.
+The vocabulary holds every word that stands in MIN_DOCS documents, so it grows
+with the corpus. A word's probability is that of its class, given the words
+around it, times the word's share of its class in the corpus. The most frequent
+words are classes of their own; others are put with the words that stand beside
+the same very frequent word, which keeps languages and parts of speech apart.
+Rarer words have equal shares, and one more such share is left for unseen words,
+so the probabilities of all words add up to one.
+
+The network that predicts classes adds up one embedding for each neighbour and
+its place in the window, and ends in a softmax. It is trained on a share of
+all documents: every task trains a copy on its part, and the copies are averaged after each round.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.llm.columns import WORD
+from rarecast.llm.columns import number_array
 
-FREQUENT = 95
-SHARED = 32
-EDGE = FREQUENT + SHARED  # stands beside a document's first and last words
+MIN_DOCS = 5
+FREQUENT = 95  # words that are classes of their own
+BESIDE = 31  # the most frequent of these make classes of the words beside them
+REST = FREQUENT + BESIDE  # class of words that never stand beside those, and of rare ones
+EDGE = REST + 1  # stands beside a document's first and last words
 TOKENS = EDGE + 1
 WINDOW = 2
 WIDTH = 16
@@ -34,21 +42,40 @@ PART = 1024
 OFFSETS = [*range(-WINDOW, 0), *range(1, WINDOW + 1)]
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Number of words of each text, and the words of all, in lower case."""
+    trimmed = pc.utf8_trim_whitespace(pc.utf8_lower(texts))
+    words = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), pa.scalar(None, trimmed.type), trimmed))
+    return pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False), words.flatten()
+
+
+@dataclass
+class Vocabulary:
+    """Words, most frequent first, with their classes and log-shares of these; one more entry stands for any other word."""
+
+    words: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
+    classes: np.ndarray = field(default_factory=lambda: np.full(1, REST))
+    shares: np.ndarray = field(default_factory=lambda: np.zeros(1))
+
+    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of words of each text, and the places in the vocabulary of all words."""
+        lengths, words = split_words(texts)
+        coded = words.dictionary_encode()
+        place = pc.fill_null(pc.index_in(coded.dictionary, self.words), len(self.words)).to_numpy(zero_copy_only=False)
+        return lengths, place[coded.indices.to_numpy()]
+
+
 @dataclass
 class WindowNetwork:
-    """Word numbers, and weights that predict a word's number from its neighbours'."""
+    """A vocabulary, and weights that predict a word's class from its neighbours'."""
 
-    words: dict[str, int]
+    vocabulary: Vocabulary
     embed: np.ndarray = field(default_factory=lambda: np.random.default_rng(0).normal(0, 0.1, (len(OFFSETS), TOKENS, WIDTH)).astype(np.float32))
-    out: np.ndarray = field(default_factory=lambda: np.random.default_rng(1).normal(0, 0.1, (WIDTH, TOKENS)).astype(np.float32))
-    bias: np.ndarray = field(default_factory=lambda: np.zeros(TOKENS, np.float32))
-
-    def tokens(self, text: str) -> np.ndarray:
-        words = text.lower().split()
-        return np.fromiter((n if (n := self.words.get(w)) is not None else FREQUENT + zlib.crc32(w.encode()) % SHARED for w in words), np.int64, len(words))
+    out: np.ndarray = field(default_factory=lambda: np.random.default_rng(1).normal(0, 0.1, (WIDTH, EDGE)).astype(np.float32))
+    bias: np.ndarray = field(default_factory=lambda: np.zeros(EDGE, np.float32))
 
-    def _forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """At the places inside ``around``: hidden values, all words' weights, and the targets' log-probabilities."""
+    def _forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """At the places inside ``around``: hidden values, all classes' weights, their sums, and the targets' log-probabilities."""
         n = len(target)
         hidden = np.tanh(sum(self.embed[i].take(around[WINDOW + at : WINDOW + at + n], axis=0) for i, at in enumerate(OFFSETS)))
         scores = hidden @ self.out
@@ -56,83 +83,131 @@ class WindowNetwork:
         own = scores[np.arange(n), target]
         np.exp(scores, out=scores)
         total = scores.sum(axis=1)
-        return hidden, scores, own - np.log(total)
+        return hidden, scores, total, own - np.log(total)
 
-    def _parts(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
+    def _parts(self, classes: np.ndarray) -> Iterator[np.ndarray]:
         """Runs of up to PART places, each with its neighbours."""
-        padded = np.pad(tokens, WINDOW, constant_values=EDGE)
-        for at in range(0, len(tokens), PART):
+        padded = np.pad(classes, WINDOW, constant_values=EDGE)
+        for at in range(0, len(classes), PART):
             yield padded[at : at + PART + 2 * WINDOW]
 
+    def scores(self, texts: pa.Array) -> list[tuple[int, float]]:
+        """Of each text the number of words, and the sum of their log-probabilities."""
+        lengths, numbers = self.vocabulary.numbers(texts)
+        found, end = [], 0
+        for n in lengths.tolist():
+            own, end = numbers[end : end + n], end + n
+            total = float(self.vocabulary.shares[own].sum())
+            for around in self._parts(self.vocabulary.classes[own]):
+                total += float(self._forward(around, around[WINDOW:-WINDOW])[3].sum(dtype=np.float64))
+            found.append((n, total))
+        return found
+
     def score(self, text: str | None) -> tuple[int, float]:
-        """Number of words, and the sum of their log-probabilities."""
-        tokens, total = self.tokens(text or ""), 0.0
-        for around in self._parts(tokens):
-            target = around[WINDOW:-WINDOW]
-            total += float(self._forward(around, target)[2].sum(dtype=np.float64))
-        return len(tokens), total
-
-    def train(self, texts: Iterator[str], rate: float = 0.1) -> int:
+        return self.scores(pa.array([text], pa.string()))[0]
+
+    def train(self, batches: Iterator[pa.Array], rate: float = 0.1) -> int:
         """Take a step for each run of places; returns how many words were seen."""
         seen, squares = 0, [np.full_like(w, 1e-6) for w in (self.embed, self.out, self.bias)]
-        for tokens in self._joined(texts):
-            for around in self._parts(tokens):
-                target = around[WINDOW:-WINDOW]
-                n = len(target)
-                hidden, scores, _ = self._forward(around, target)
-                error = scores / scores.sum(axis=1, keepdims=True)
-                error[np.arange(n), target] -= 1
-                error /= n
+        for texts in batches:
+            for around in self._parts(self._joined(texts)):
+                inside = around[WINDOW:-WINDOW]
+                n, is_word = len(inside), inside != EDGE
+                if not (n_words := int(is_word.sum())):
+                    continue
+                target = np.where(is_word, inside, 0)
+                hidden, error, sums, _ = self._forward(around, target)
+                weight = is_word.astype(np.float32) / np.float32(n_words)
+                error *= (weight / sums)[:, None]
+                error[np.arange(n), target] -= weight
                 back = (error @ self.out.T) * (1 - hidden**2)
-                slope = np.zeros_like(self.embed)
+                chosen, moved = np.zeros((len(around), TOKENS), np.float32), np.zeros((len(around), len(OFFSETS), WIDTH), np.float32)
+                chosen[np.arange(len(around)), around] = 1
                 for i, at in enumerate(OFFSETS):
-                    np.add.at(slope[i], around[WINDOW + at : WINDOW + at + n], back)
+                    moved[WINDOW + at : WINDOW + at + n, i] = back
+                slope = (chosen.T @ moved.reshape(len(around), -1)).reshape(TOKENS, len(OFFSETS), WIDTH).swapaxes(0, 1)
                 for weights, square, change in zip((self.embed, self.out, self.bias), squares, (slope, hidden.T @ error, error.sum(axis=0)), strict=True):
                     square += change**2
                     weights -= rate * change / np.sqrt(square)
-                seen += n
+                seen += n_words
         return seen
 
-    def _joined(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
-        """Documents one after another, with edges between them, in runs of useful length."""
-        held: list[np.ndarray] = []
-        for text in texts:
-            held += [self.tokens(text), np.full(WINDOW, EDGE)]
-            if sum(map(len, held)) >= PART:
-                yield np.concatenate(held)
-                held = []
-        if held:
-            yield np.concatenate(held)
+    def _joined(self, texts: pa.Array) -> np.ndarray:
+        """The classes of all texts' words, one text after another, with edges between them."""
+        lengths, numbers = self.vocabulary.numbers(texts)
+        joined = np.full(len(numbers) + WINDOW * len(lengths), EDGE)
+        joined[np.arange(len(numbers)) + np.repeat(np.arange(len(lengths)) * WINDOW, lengths)] = self.vocabulary.classes[numbers]
+        return joined
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.embed.ravel(), self.out.ravel(), self.bias])
 
     def with_flat(self, flat: np.ndarray) -> WindowNetwork:
         embed, out, bias = np.split(flat.astype(np.float32), np.cumsum([self.embed.size, self.out.size]))
-        return WindowNetwork(self.words, embed.reshape(self.embed.shape), out.reshape(self.out.shape), bias)
-
-
-def frequent_words(docs: DataFrame, text: str = "text") -> dict[str, int]:
-    """Numbers of the most frequent words of all documents, ties in word order."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))).alias("word"))
-    rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    return {row["word"]: i for i, row in enumerate(rows)}
+        return WindowNetwork(self.vocabulary, embed.reshape(self.embed.shape), out.reshape(self.out.shape), bias)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's words, how often they occur and in how many documents."""
+    for batch in batches:
+        lengths, words = split_words(batch.column(0))
+        coded = words.dictionary_encode()
+        codes, end = coded.indices.to_numpy(), 0
+        docs = np.zeros(len(coded.dictionary), np.int64)
+        for n in lengths.tolist():
+            docs[codes[end : end + n]] += 1  # once for each word, however often it occurs
+            end += n
+        yield pa.record_batch({"word": coded.dictionary, "n": np.bincount(codes, minlength=len(docs)), "docs": docs})
+
+
+def fit_vocabulary(texts: DataFrame) -> Vocabulary:
+    """Count the words of all texts, the only column, and put them into classes."""
+    words = texts.mapInArrow(_counted, "word string, n bigint, docs bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    kept = F.when(F.col("docs") >= MIN_DOCS, F.col("word")).alias("word")
+    found = words.groupBy(kept).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    rare = found.filter(pc.is_null(found["word"]))
+    found = found.filter(pc.is_valid(found["word"])).sort_by([("n", "descending"), ("word", "ascending")])
+    counts = found["n"].to_numpy().astype(np.float64)
+    vocabulary = Vocabulary(pa.array(found["word"].to_pylist(), pa.string()), np.full(len(counts) + 1, REST))
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, numbers = vocabulary.numbers(batch.column(0))
+            joined = np.diff(np.repeat(np.arange(len(lengths)), lengths)) == 0
+            left, right = numbers[:-1][joined], numbers[1:][joined]
+            word, near = np.concatenate([left, right]).astype(np.int64), np.concatenate([right, left])
+            wanted = (near < BESIDE) & (word >= FREQUENT) & (word < len(counts))
+            pairs, n = np.unique(word[wanted] * BESIDE + near[wanted], return_counts=True)
+            yield pa.record_batch({"word": pairs // BESIDE, "near": pairs % BESIDE, "n": n})
+
+    if len(counts) > FREQUENT:
+        pairs = texts.mapInArrow(beside, "word bigint, near bigint, n bigint").groupBy("word", "near").agg(F.sum("n").alias("n"))
+        expected = F.get(number_array(np.sqrt(counts[:BESIDE]).tolist()), F.col("near").cast("int"))
+        nearest = pairs.groupBy("word").agg(F.max_by("near", F.struct(F.col("n") / expected, -F.col("near"))).alias("near")).toArrow()
+        vocabulary.classes[nearest["word"].to_numpy()] = FREQUENT + nearest["near"].to_numpy()
+    vocabulary.classes[: min(FREQUENT, len(counts))] = np.arange(min(FREQUENT, len(counts)))
+    n_rare, rare_words = (rare["n"][0].as_py(), rare["words"][0].as_py()) if rare.num_rows else (1, 0)
+    totals = np.bincount(vocabulary.classes, np.append(counts, n_rare))
+    vocabulary.shares = np.log(np.append(counts, n_rare / (rare_words + 1)) / totals[vocabulary.classes])
+    return vocabulary
 
 
 def fit_network(docs: DataFrame, text: str = "text", key: str = "doc_id", one_in: int = 32, rounds: int = 2) -> WindowNetwork:
-    """Count words in all documents and train on one in ``one_in`` of them, picked by the hash of their key.
+    """Count words in all documents and train on all, or on one in ``one_in`` of them, picked by the hash of their key.
 
-    The training set so grows with the corpus; what comes back to the driver is
-    one set of weights, whatever the number of tasks. Null texts are passed over.
-    With no documents the network stays untrained and finds all words alike.
+    What comes back to the driver is the vocabulary and one set of weights,
+    whatever the number of tasks. Null texts are passed over. With no documents
+    the network stays untrained and finds all words alike.
     """
-    network = WindowNetwork(frequent_words(docs, text))
-    picked = docs.where((F.pmod(F.xxhash64(F.lit("train"), key), F.lit(one_in)) == 0) & F.col(text).isNotNull()).select(text)
+    docs = docs.where(F.col(text).isNotNull())
+    network = WindowNetwork(fit_vocabulary(docs.select(text)))
+    network.bias[np.bincount(network.vocabulary.classes, minlength=EDGE) == 0] = -1e9  # classes without words
+    picked = docs.where(F.pmod(F.xxhash64(F.lit("train"), key), F.lit(one_in)) == 0).select(text)
     for _ in range(rounds):
 
         def trained(batches: Iterator[pa.RecordBatch], start: WindowNetwork = network) -> Iterator[pa.RecordBatch]:
             copy = start.with_flat(start.flat())
-            seen = copy.train(value.as_py() for batch in batches for value in batch.column(0))
+            seen = copy.train(batch.column(0) for batch in batches)
             if seen:
                 flat = copy.flat()
                 yield pa.record_batch({"place": np.arange(len(flat), dtype=np.int32), "total": flat.astype(np.float64) * seen, "seen": np.full(len(flat), seen)})
@@ -152,7 +227,6 @@ def add_score(df: DataFrame, network: WindowNetwork, text: str = "text", output:
 
     @F.arrow_udf("struct<n_words: bigint, log_likelihood: double>")
     def scored(texts: pa.Array) -> pa.Array:
-        found = [network.score(t.as_py()) for t in texts]
-        return pa.array([{"n_words": n, "log_likelihood": total} for n, total in found], pa.struct([("n_words", pa.int64()), ("log_likelihood", pa.float64())]))
+        return pa.array([{"n_words": n, "log_likelihood": total} for n, total in network.scores(texts)], pa.struct([("n_words", pa.int64()), ("log_likelihood", pa.float64())]))
 
     return df.withColumn(output, scored(F.col(text)))

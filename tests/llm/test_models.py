@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from rarecast.llm import language_id, masked_lm
 
 SAMPLES = {  # made-up sentences of frequent words
@@ -43,3 +45,13 @@ def test_model_prefers_text_in_order(spark):
     scored = {r.doc_id: r.lm for r in masked_lm.add_score(docs, network).collect()}
     assert tuple(scored[900]) == tuple(scored[901]) == (0, 0.0)
     assert masked_lm.fit_network(docs.limit(0)).score("a b")[0] == 2
+
+
+def test_every_word_has_its_own_probability(spark):
+    common = [a + b for a in "bcdfghklmn" for b in ("ana", "omo", "iti", "ere", "usu", "ala", "eke", "opo", "ubu", "ifi", "ama", "ono", "epe")]
+    rows = [(i, " ".join(["the", *common[i % 13 :], "the", *common[:: i % 3 + 1], f"rare{i}"])) for i in range(40)]
+    network = masked_lm.fit_network(spark.createDataFrame(rows, "doc_id int, text string"), one_in=1)
+    assert set(network.vocabulary.words.to_pylist()) == {"the", *common}
+    chance = {word: np.exp(network.score(word)[1]) for word in ["the", *common, *(f"rare{i}" for i in range(40)), "unseen"]}
+    assert abs(sum(chance.values()) - 1) < 1e-4
+    assert min(chance[word] for word in common) > chance["unseen"]
