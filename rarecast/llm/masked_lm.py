@@ -13,8 +13,8 @@ Rarer words have equal shares, and one more such share is left for unseen words,
 so the probabilities of all words add up to one.
 
 The network that predicts classes adds up one embedding for each neighbour and
-its place in the window, and ends in a softmax. It is trained on a share of
-all documents: every task trains a copy on its part, and the copies are averaged after each round.
+its place in the window, and ends in a softmax. It is trained on all documents:
+every task trains a copy on its part, and the copies are averaged after each round.
 """
 
 from __future__ import annotations
@@ -192,7 +192,7 @@ def fit_vocabulary(texts: DataFrame) -> Vocabulary:
     return vocabulary
 
 
-def fit_network(docs: DataFrame, text: str = "text", key: str = "doc_id", one_in: int = 32, rounds: int = 2) -> WindowNetwork:
+def fit_network(docs: DataFrame, text: str = "text", key: str = "doc_id", one_in: int = 1, rounds: int = 2) -> WindowNetwork:
     """Count words in all documents and train on all, or on one in ``one_in`` of them, picked by the hash of their key.
 
     What comes back to the driver is the vocabulary and one set of weights,

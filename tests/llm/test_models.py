@@ -47,10 +47,17 @@ def test_model_prefers_text_in_order(spark):
     assert masked_lm.fit_network(docs.limit(0)).score("a b")[0] == 2
 
 
+def test_few_documents_are_all_learned_from(spark):
+    story = " ".join(f"{name} saw the dog today ." for name in ["ann", "bob", "cat", "eve"] * 60)
+    docs = spark.createDataFrame([(i, story) for i in range(6)], "doc_id int, text string")
+    n_words, total = masked_lm.fit_network(docs).score(story)
+    assert total / n_words > -1
+
+
 def test_every_word_has_its_own_probability(spark):
     common = [a + b for a in "bcdfghklmn" for b in ("ana", "omo", "iti", "ere", "usu", "ala", "eke", "opo", "ubu", "ifi", "ama", "ono", "epe")]
     rows = [(i, " ".join(["the", *common[i % 13 :], "the", *common[:: i % 3 + 1], f"rare{i}"])) for i in range(40)]
-    network = masked_lm.fit_network(spark.createDataFrame(rows, "doc_id int, text string"), one_in=1)
+    network = masked_lm.fit_network(spark.createDataFrame(rows, "doc_id int, text string"))
     assert set(network.vocabulary.words.to_pylist()) == {"the", *common}
     chance = {word: np.exp(network.score(word)[1]) for word in ["the", *common, *(f"rare{i}" for i in range(40)), "unseen"]}
     assert abs(sum(chance.values()) - 1) < 1e-4
