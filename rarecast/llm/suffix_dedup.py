@@ -11,15 +11,22 @@ stretches are kept once, with their earliest place. The different ones are
 joined and their suffixes sorted in two stages: suffixes smaller than their
 successor are sorted directly, and one scan over the buckets of first bytes
 places all others. Strings with a common prefix of 100 bytes are then neighbours.
+
+Around a very common passage, nearly every document has a stretch of its own with
+the same anchor. When these get too long to sort together, each of their strings is
+filed by a digest of all its bytes instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,10 +196,13 @@ def _may_repeat(text: bytes) -> bool:
     return n > LENGTH - PIECE or text.find(text[n - 1 : LENGTH], n) >= 0
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans to remove from stretches that come sorted by anchor, text, doc_id and start."""
+def _compare(batches: Iterator[pa.RecordBatch], together: int) -> Iterator[pa.RecordBatch]:
+    """Spans to remove from stretches that come sorted by anchor, text, doc_id and start.
+
+    Of anchors whose different stretches have over ``together`` bytes, all strings come with their digests, still to be compared.
+    """
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
-    spans: list[tuple[int, int, int]] = []
+    spans: list[tuple[int, int, int, bytes | None]] = []
     held: list[tuple[bytes, int, int]] = []
     size = 0
 
@@ -203,24 +213,36 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, inside = text[order], inside[order]
         new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(inside) > LENGTH)]) if len(text) else np.zeros(0, int)
         for first, last in zip(new, np.r_[new[1:], len(text)] - 1, strict=True) if len(new) else ():
-            spans.append((docs[text[first]], starts[text[first]] + int(inside[first]), starts[text[first]] + int(inside[last]) + LENGTH))
+            spans.append((docs[text[first]], starts[text[first]] + int(inside[first]), starts[text[first]] + int(inside[last]) + LENGTH, None))
 
     def flush() -> pa.RecordBatch:
-        batch = pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans, strict=True)], ["doc_id", "start", "stop"])
+        batch = pa.record_batch([pa.array(c, t) for c, t in zip(zip(*spans, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)], ["doc_id", "start", "stop", "digest"])
         spans.clear()
         return batch
 
     for _, group in itertools.groupby(rows, key=lambda row: row[0]):
-        different = []
+        different, n_bytes, crowded = [], 0, False
         for text, copies in itertools.groupby(group, key=lambda row: row[1]):
             _, _, doc_id, start = next(copies)
             different.append((text, doc_id, start))
+            n_bytes += len(text)
             for _, _, doc_id, start in copies:
-                spans.append((doc_id, start, start + len(text)))
-        if len(different) > 1 or _may_repeat(different[0][0]):
+                spans.append((doc_id, start, start + len(text), None))
+                if len(spans) >= 10_000:
+                    yield flush()
+            crowded = crowded or (n_bytes > together and len(different) > 1)
+            for text, doc_id, start in different if crowded else ():
+                for at in range(len(text) - LENGTH + 1):
+                    digest = hashlib.blake2b(text[at : at + LENGTH], digest_size=16).digest()
+                    spans.append((doc_id, start + at, start + at + LENGTH, digest))
+                    if len(spans) >= 10_000:
+                        yield flush()
+            if crowded:
+                different = []
+        if len(different) > 1 or (different and _may_repeat(different[0][0])):
             held += different
-            size += sum(len(text) for text, *_ in different)
-        if size >= SORTED_TOGETHER:
+            size += n_bytes
+        if size >= together:
             sort_held()
             held, size = [], 0
         if len(spans) >= 10_000:
@@ -231,6 +253,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans without a digest, and those with the digest of an earlier one; rows come sorted by digest, doc_id and start."""
+    last = pa.array([None], pa.binary())
+    for batch in batches:
+        digest = batch.column(3)
+        same = pc.fill_null(pc.equal(digest, pa.concat_arrays([last, digest])[:-1]), False)
+        yield batch.filter(pc.or_(same, pc.is_null(digest))).select([0, 1, 2])
+        last = digest[-1:] if len(digest) else last
+
+
 def _cut(text: bytes, spans: list[dict] | None) -> dict:
     """The text without the spans, and how many bytes and separate spans went."""
     kept, at, n_spans = [], 0, 0
@@ -243,17 +275,19 @@ def _cut(text: bytes, spans: list[dict] | None) -> dict:
     return {"kept": kept, "n_removed": len(text) - len(kept), "n_spans": n_spans}
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, together: int = SORTED_TOGETHER) -> DataFrame:
     """Spans of bytes to remove: doc_id, start and stop (exclusive); they may touch or overlap.
 
-    ``docs`` has a unique doc_id and text, as bytes.
+    ``docs`` has a unique doc_id and text, as bytes. Up to about ``together`` bytes of different stretches are sorted at once.
     """
     filed = docs.where(F.length("text") >= LENGTH).mapInArrow(_file, "anchor bigint, doc_id bigint, start bigint, n bigint, known boolean")
     filed = filed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated, filed.schema)
     text = F.substring("text", F.col("start").cast("int") + 1, F.col("n").cast("int") + LENGTH - 1)
     found = filed.join(docs, "doc_id").select("anchor", text.alias("text"), "doc_id", "start")
     found = found.repartition("anchor").sortWithinPartitions("anchor", "text", "doc_id", "start")
-    return found.mapInArrow(_compare, "doc_id bigint, start bigint, stop bigint")
+    found = found.mapInArrow(functools.partial(_compare, together=together), "doc_id bigint, start bigint, stop bigint, digest binary")
+    found = found.repartition(F.coalesce(F.when(F.col("digest").isNotNull(), F.xxhash64("digest")), "doc_id")).sortWithinPartitions("digest", "doc_id", "start")
+    return found.mapInArrow(_later, "doc_id bigint, start bigint, stop bigint")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:

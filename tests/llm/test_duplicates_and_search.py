@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from rarecast.llm import exact_search, simhash, suffix_dedup
 from rarecast.llm.components import connected_components
@@ -62,6 +63,23 @@ def test_repeated_passages_match_brute_force(spark):
     assert suffix_dedup.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_stretches_around_a_common_passage_are_not_sorted_together(spark, monkeypatch):
+    rng = random.Random(4)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n)).encode()
+    common = prose(150)
+    texts = [prose(120) + common + prose(1) + b"x" * (i % 3) + prose(120) for i in range(60)]
+    rows = [(b"%03d" % 0, text, i, 0) for i, text in sorted(enumerate(texts), key=lambda pair: pair[1])]
+    batch = pa.record_batch(dict(zip(["anchor", "text", "doc_id", "start"], zip(*rows, strict=True), strict=True)))
+    sizes, sort = [0], suffix_dedup.repeats
+    monkeypatch.setattr(suffix_dedup, "repeats", lambda texts, *places: sizes.append(sum(map(len, texts))) or sort(texts, *places))
+    found = pa.Table.from_batches(suffix_dedup._compare(iter([batch]), together=2000)).sort_by([(c, "ascending") for c in ("digest", "doc_id", "start")])
+    assert max(sizes) <= 4000
+    expected = repeats_by_brute_force(texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text binary")
+    for spans in (pa.Table.from_batches(suffix_dedup._later(iter(found.to_batches()))).to_pylist(), [r.asDict() for r in suffix_dedup.repeated_spans(df, together=2000).collect()]):
+        assert [suffix_dedup._cut(text, [s for s in spans if s["doc_id"] == i])["kept"] for i, text in enumerate(texts)] == expected
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(2)
     for letters in (1, 2, 20):
