@@ -10,7 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.llm import byte_pairs, chat, exact_search, language_id, masked_lm, mixing, secret_scan, simhash, suffix_dedup
+from rarecast.llm import (
+    byte_pairs,
+    chat,
+    exact_search,
+    hash_ring,
+    language_id,
+    masked_lm,
+    mixing,
+    ranked_search,
+    secret_scan,
+    simhash,
+    spelling,
+    suffix_dedup,
+)
 from rarecast.llm.scratch import checkpointed
 
 HELD_OUT_FOLD = 2
@@ -122,3 +135,23 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document occurs earlier in the corpus, and a digest of what is left."""
     rest = suffix_dedup.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Shard and slot of every document; all shards get the same number of documents, give or take one."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = hash_ring.assign_shards(docs, ["doc_id"], shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "ring.shard", "ring.slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def word_variants(runs: DataFrame, shortest: int = 6, least: int = 5) -> DataFrame:
+    """The more usual spelling of every word that occurs at least so often, from a table with one row per occurrence."""
+    counts = runs.where(F.char_length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n"))
+    return spelling.group_variants(counts.where(F.col("n") >= least))
+
+
+def rank_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k best documents for every benchmark item, by the terms they share."""
+    return ranked_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k)
