@@ -58,15 +58,15 @@ def engineer_features(df: DataFrame) -> DataFrame:
 
 
 def model_inputs(df: DataFrame, label: str = preset.TARGET, key: str = preset.FRAME_KEY,
-                 inputs=preset.MODEL_INPUTS) -> DataFrame:
-    """Project frames to key, the ordered model inputs and ``label``.
+                 inputs=preset.MODEL_INPUTS, keep=()) -> DataFrame:
+    """Project frames to key, columns to keep, the ordered model inputs and ``label``.
 
     Derived features are computed when absent; helper columns are dropped.
     """
     derived = {k: v for k, v in derived_feature_columns().items() if k not in df.columns and k in inputs}
     if derived:
         df = df.withColumns(derived)
-    return df.select(F.col(key), *[F.col(c).cast("double").alias(c) for c in inputs],
+    return df.select(key, *keep, *[F.col(c).cast("double").alias(c) for c in inputs],
                      F.col(label).cast("int").alias("label"))
 
 

@@ -18,7 +18,7 @@ sum(w)); standardisation inside MLlib is off, inputs come pre-scaled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
@@ -90,9 +90,11 @@ class TreeModel:
                  n.probability) for n in self.nodes]
         return spark.createDataFrame(rows, NODE_SCHEMA)
 
-    def leaf_id(self) -> Column:
+    def leaf_id(self, replaced: Mapping[str, Column] | None = None) -> Column:
         """Node id of the leaf a row reaches; rows go left when value <= threshold.
 
+        ``replaced`` names features that are read from elsewhere.
+
         The walk is a fixed-size expression over literal node arrays (one
         step per level), so its size does not grow with the tree.
         """
@@ -102,7 +104,7 @@ class TreeModel:
         left = F.lit([n.left if not n.is_leaf else n.node_id for n in self.nodes])
         right = F.lit([n.right if not n.is_leaf else n.node_id for n in self.nodes])
         leaf = F.lit([n.is_leaf for n in self.nodes])
-        values = F.array(*[F.col(f).cast("double") for f in self.features])
+        values = F.array(*[(replaced or {}).get(f, F.col(f)).cast("double") for f in self.features])
         depth = max(n.depth for n in self.nodes)
         if depth == 0:
             return F.lit(0)
@@ -115,10 +117,10 @@ class TreeModel:
 
         return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
 
-    def probability(self) -> Column:
+    def probability(self, replaced: Mapping[str, Column] | None = None) -> Column:
         """Positive probability of the leaf a row reaches."""
         probs = F.lit([float(n.probability) for n in self.nodes])
-        return F.element_at(probs, self.leaf_id() + 1)
+        return F.element_at(probs, self.leaf_id(replaced) + 1)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the total weighted Gini decrease; unused features get 0."""
@@ -139,8 +141,9 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "_features") ->
 class BalancedTree:
     """Estimator for the class-weighted Gini tree with the usual stopping rules.
 
-    ``max_bins`` bounds the candidate thresholds MLlib tries per feature;
-    features with fewer distinct values are split exactly at midpoints.
+    ``max_bins`` bounds the candidate thresholds MLlib tries per feature. Up to
+    65,536 rows, features with fewer distinct values are split at their
+    midpoints; beyond that, MLlib takes the thresholds from a sample of rows.
     """
 
     features: Sequence[str] = preset.MODEL_INPUTS

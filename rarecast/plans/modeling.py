@@ -7,10 +7,10 @@ reread it rather than its lineage, and a lost executor costs one partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -99,29 +99,29 @@ def fit_models(prepared: Prepared, tree: BalancedTree | None = None,
     return Fitted(tree_model, scaler, logit)
 
 
+def logistic_probability(fitted: Fitted, replaced: Mapping[str, Column] | None = None) -> Column:
+    """The logistic model's probability from unscaled inputs; ``replaced`` names inputs that are read from elsewhere."""
+    margin = F.lit(fitted.logistic.intercept)
+    for c, coefficient in fitted.logistic.coefficients.items():
+        scaled = ((replaced or {}).get(c, F.col(c)) - F.lit(fitted.scaler.means[c])) / F.lit(fitted.scaler.scales[c])
+        margin = margin + F.lit(coefficient) * scaled
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def score_both(df: DataFrame, fitted: Fitted) -> DataFrame:
     """Tree and logistic probability and prediction on rows holding the imputed inputs."""
-    tree_p = fitted.tree.probability()
-    scaled = {c: (F.col(c) - F.lit(fitted.scaler.means[c])) / F.lit(fitted.scaler.scales[c])
-              for c in fitted.logistic.coefficients}
-    margin = F.lit(fitted.logistic.intercept)
-    for c in scaled:
-        margin = margin + F.lit(fitted.logistic.coefficients[c]) * scaled[c]
-    logit_p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-    return (df.withColumn("tree_probability", tree_p)
+    return (df.withColumn("tree_probability", fitted.tree.probability())
             .withColumn("tree_prediction", (F.col("tree_probability") > 0.5).cast("int"))
-            .withColumn("logistic_probability", logit_p)
+            .withColumn("logistic_probability", logistic_probability(fitted))
             .withColumn("logistic_prediction", (F.col("logistic_probability") > 0.5).cast("int")))
 
 
-def holdout_scores(prepared: Prepared, fitted: Fitted) -> DataFrame:
-    """Long table of test-row scores: model, frame_id, label, probability, prediction."""
+def holdout_scores(prepared: Prepared, fitted: Fitted, keep: Sequence[str] = ()) -> DataFrame:
+    """Long table of test-row scores: model, frame_id, columns to keep, label, probability, prediction."""
     test = score_both(prepared.table.where(F.col("split") == "test"), fitted)
-    tree = test.select(F.lit("decision_tree").alias("model"), "frame_id", "label",
-                       F.col("tree_probability").alias("probability"), F.col("tree_prediction").alias("prediction"))
-    logit = test.select(F.lit("logistic_regression").alias("model"), "frame_id", "label",
-                        F.col("logistic_probability").alias("probability"),
-                        F.col("logistic_prediction").alias("prediction"))
+    tree, logit = (test.select(F.lit(model).alias("model"), "frame_id", *keep, "label", F.col(f"{name}_probability").alias("probability"),
+                               F.col(f"{name}_prediction").alias("prediction"))
+                   for model, name in (("decision_tree", "tree"), ("logistic_regression", "logistic")))
     return tree.unionByName(logit)
 
 
