@@ -9,10 +9,7 @@ stopped midway resumes from its checkpoint without loss or duplicates.
 Copies of a frame are equal rows. Deduplication keeps every frame_id seen
 so far in the state store, since a copy may arrive any time later; on a
 large deployment use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``). With ``dedup_horizon``
-(e.g. "3 days") the state is bounded instead, by a watermark on
-``arrived_at``: copies arriving later than that after their original are
-then dropped unseen, and so are frames older than the watermark.
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -37,25 +34,22 @@ def frame_stream(spark: SparkSession, source_dir: str, schema: StructType | None
     return reader.parquet(source_dir)
 
 
-def distinct_stream(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def distinct_stream(stream: DataFrame) -> DataFrame:
     """Each frame_id once, NaN as NULL."""
-    clean = frame_source.nan_to_null(stream)
-    if dedup_horizon:
-        return clean.withWatermark("arrived_at", dedup_horizon).dropDuplicatesWithinWatermark([preset.FRAME_KEY])
-    return clean.dropDuplicates([preset.FRAME_KEY])
+    return frame_source.nan_to_null(stream).dropDuplicates([preset.FRAME_KEY])
 
 
-def _start(writer, checkpoint_dir: str, path: str | None = None):
+def start(writer, checkpoint_dir: str, path: str | None = None):
+    """Start a query that processes what has landed so far and then stops."""
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
     return writer.start(path) if path else writer.start()
 
 
 def dedup_frames(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int | None = None, dedup_horizon: str | None = None) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Append each frame once, with every column, to the parquet table at ``out_dir``."""
-    stream = distinct_stream(frame_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger),
-                             dedup_horizon)
-    q = _start(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
+    stream = distinct_stream(frame_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
+    q = start(stream.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
     sinks.run_until_caught_up(q)
 
 
@@ -76,7 +70,7 @@ def load_clean_frames(spark: SparkSession, source_dir: str, out_dir: str, checkp
             f"{out_dir}/quarantine/epoch={epoch_id}")
         tagged.unpersist()
 
-    q = _start(stream.writeStream.foreachBatch(write).outputMode("append"), checkpoint_dir)
+    q = start(stream.writeStream.foreachBatch(write).outputMode("append"), checkpoint_dir)
     sinks.run_until_caught_up(q)
 
 
@@ -89,7 +83,7 @@ def match_frame_counts(spark: SparkSession, source_dir: str, out_dir: str, check
         F.max("arrived_at").alias("last_arrival"))
     out = agg.select("match_id", F.col("w.start").alias("window_start"), "frames",
                      "positives_A", "last_arrival")
-    q = _start(out.writeStream.foreachBatch(sinks.epoch_writer(out_dir)).outputMode("update"), checkpoint_dir)
+    q = start(out.writeStream.foreachBatch(sinks.epoch_writer(out_dir)).outputMode("update"), checkpoint_dir)
     sinks.run_until_caught_up(q)
 
 
@@ -105,7 +99,7 @@ def scoring_rate_by_distance(spark: SparkSession, source_dir: str, out_dir: str,
         "bin", F.floor(features.goal_distance(preset.GOAL_A) / F.lit(width)).cast("int")).where(F.col("bin").isNotNull())
     agg = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("frames"),
                                     F.count_if(F.col(preset.LABEL_A) == 1).alias("positives"))
-    q = _start(agg.writeStream.foreachBatch(sinks.epoch_writer(out_dir)).outputMode("update"), checkpoint_dir)
+    q = start(agg.writeStream.foreachBatch(sinks.epoch_writer(out_dir)).outputMode("update"), checkpoint_dir)
     sinks.run_until_caught_up(q)
 
 
@@ -118,29 +112,24 @@ def read_scoring_rate_by_distance(spark: SparkSession, out_dir: str, width: floa
 
 def quality_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                    max_files_per_trigger: int | None = None) -> None:
-    """Running quality counts: one query counts stored rows, one counts distinct frames per check."""
-    raw = frame_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    rows = raw.groupBy().agg(F.count(F.lit(1)).alias("rows"))
-    q1 = _start(rows.writeStream.foreachBatch(sinks.epoch_writer(f"{out_dir}/rows")).outputMode("complete"),
-                f"{checkpoint_dir}/rows")
-    sinks.run_until_caught_up(q1)
+    """Running quality counts: stored rows, distinct frames, and those among them that fail each check.
 
-    flags = quality.check_flags(raw).dropDuplicates([preset.FRAME_KEY])
+    One query counts rows and frames, so both counts always cover the same files.
+    """
+    raw = frame_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     names = quality.CHECKS[1:]
-    counts = flags.groupBy().agg(F.count(F.lit(1)).alias("distinct_frames"),
-                                 *[F.count_if(F.col(c)).alias(c) for c in names])
-    q2 = _start(counts.writeStream.foreachBatch(sinks.epoch_writer(f"{out_dir}/checks")).outputMode("complete"),
-                f"{checkpoint_dir}/checks")
-    sinks.run_until_caught_up(q2)
+    frames = quality.check_flags(raw).dropDuplicates([preset.FRAME_KEY]).select(F.lit(0).alias("rows"), F.lit(1).alias("distinct_frames"), *names)
+    rows = raw.select(F.lit(1).alias("rows"), F.lit(0).alias("distinct_frames"), *[F.lit(False).alias(c) for c in names])
+    counts = frames.union(rows).groupBy().agg(F.sum("rows").alias("rows"), F.sum("distinct_frames").alias("distinct_frames"),
+                                              *[F.count_if(F.col(c)).alias(c) for c in names])
+    sinks.run_until_caught_up(start(counts.writeStream.foreachBatch(sinks.epoch_writer(out_dir)).outputMode("complete"), checkpoint_dir))
 
 
 def read_quality_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Seven rows (check, frames) from the newest totals of the two running queries."""
-    rows = sinks.latest_epoch(spark, f"{out_dir}/rows").first()
-    checks = sinks.latest_epoch(spark, f"{out_dir}/checks").first()
-    names = quality.CHECKS[1:]
-    out = [("duplicate_copies", int(rows["rows"] - checks["distinct_frames"]))]
-    out += [(c, int(checks[c])) for c in names]
+    """Seven rows (check, frames) from the newest totals."""
+    counts = sinks.latest_epoch(spark, out_dir).first()
+    out = [("duplicate_copies", int(counts["rows"] - counts["distinct_frames"]))]
+    out += [(c, int(counts[c])) for c in quality.CHECKS[1:]]
     return spark.createDataFrame(out, "check string, frames bigint")
 
 
@@ -152,5 +141,5 @@ def score_frames(spark: SparkSession, source_dir: str, models_dir: str, out_dir:
     imputer, fitted = modeling.load_models(spark, models_dir)
     stream = distinct_stream(frame_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
     scored = modeling.score_frames(stream, imputer, fitted)
-    q = _start(scored.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
+    q = start(scored.writeStream.format("parquet").outputMode("append"), checkpoint_dir, out_dir)
     sinks.run_until_caught_up(q)
