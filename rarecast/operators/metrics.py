@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.ml.feature import Bucketizer
 
 from .. import preset
+from ..session import checkpointed
 from . import ordering
 
-SCORE_BUCKETS = 1024
+#: Distinct scores per bucket, about: what one task sorts.
+SCORES_PER_BUCKET = 50_000
 
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -90,15 +92,16 @@ def classification_report(df: DataFrame, label: str = "label", prediction: str =
             .select(*by, "r.row", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("long").alias("support")))
 
 
-def with_score_bucket(df: DataFrame, score: str, out: str, buckets: int = SCORE_BUCKETS,
-                      accuracy_: int = 10_000) -> DataFrame:
+def with_score_bucket(df: DataFrame, score: str, out: str, buckets: int) -> DataFrame:
     """Add a bucket index that never decreases as the score grows, with similar row counts per bucket.
 
     Split points are approximate quantiles of the score (one aggregate);
     MLlib's Bucketizer finds each row's bucket by binary search in the JVM.
     """
+    if buckets < 2:
+        return df.withColumn(out, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(score), probs, accuracy_).alias("q")).first()
+    row = df.agg(F.percentile_approx(F.col(score), probs, max(10_000, 10 * buckets)).alias("q")).first()
     splits = sorted({float(v) for v in (row["q"] or [])})
     cuts = [float("-inf")] + [v for v in splits if v not in (float("-inf"), float("inf"))] + [float("inf")]
     if len(cuts) < 3:  # no scores, or none that is finite
@@ -108,6 +111,12 @@ def with_score_bucket(df: DataFrame, score: str, out: str, buckets: int = SCORE_
     return out_df.withColumn(out, F.col(out).cast("int")).drop("_bs")
 
 
+def stored_score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """``score_counts``, computed once, and how many buckets keep each small enough to sort."""
+    counts = checkpointed(score_counts(df, label, score, by))
+    return counts, counts.count() // SCORES_PER_BUCKET + 1
+
+
 def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct scores per group with their positive (p) and negative (n) counts."""
     return df.groupBy(*by, F.col(score).alias("score")).agg(
@@ -116,7 +125,8 @@ def score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
 
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
     """positives, negatives and the exact AUC (ties count half); AUC NULL if a class is absent."""
-    d = with_score_bucket(score_counts(df, label, score, by), "score", "_bk")
+    d, buckets = stored_score_counts(df, label, score, by)
+    d = with_score_bucket(d, "score", "_bk", buckets)
     run = ordering.running_sums(d, F.col("_bk"), [F.col("score")], {"_cn": F.col("n")}, by=by)
     contrib = F.col("p") * (F.col("_cn") - F.col("n") + F.col("n") / 2.0)
     out = run.groupBy(*by).agg(F.sum("p").alias("positives"), F.sum("n").alias("negatives"),
@@ -161,9 +171,9 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score", by: Seq
     whole = not by
     if whole:
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
-    d = score_counts(df, label, score, by)
+    d, buckets = stored_score_counts(df, label, score, by)
     # Descending order: bucket of the negated score.
-    d = with_score_bucket(d.withColumn("_neg", -F.col("score")), "_neg", "_bk")
+    d = with_score_bucket(d.withColumn("_neg", -F.col("score")), "_neg", "_bk", buckets)
     run = ordering.running_sums(d, F.col("_bk"), [F.col("_neg")],
                                 {"tp": F.col("p"), "fp": F.col("n"), "_i": F.lit(1)}, by=by)
     within = Window.partitionBy(*by, "_bk").orderBy("_neg")

@@ -24,10 +24,8 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> MedianImputer:
-        long = quantiles.unpivot_values(df, columns)
-        rows = quantiles.exact_quantiles(long, ["feature"], "value", [0.5]).collect()
-        medians = {r["feature"]: r["value"] for r in rows}
-        missing = [c for c in columns if medians.get(c) is None]
+        medians = {c: median for c, (median,) in quantiles.column_quantiles(df, columns, [0.5]).items()}
+        missing = [c for c in columns if medians[c] is None]
         if missing:
             raise ValueError(f"no values to take a median of in: {', '.join(missing)}")
         return cls({c: float(medians[c]) for c in columns})

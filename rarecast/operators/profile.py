@@ -229,9 +229,8 @@ def feature_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
                              F.col(f"{c}__mean").alias("mean"),
                              F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__sd")).alias("stddev")) for c in features])
     stats = wide.select(F.explode(arr).alias("s")).select("s.*")
-    q = quantiles.exact_quantiles(quantiles.unpivot_values(df, features), ["feature"], "value", [0.25, 0.5, 0.75])
-    quart = q.groupBy("feature").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n)
-                                       for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    quartiles = [(c, *found) for c, found in quantiles.column_quantiles(df, features, [0.25, 0.5, 0.75]).items()]
+    quart = df.sparkSession.createDataFrame(quartiles, "feature string, q1 double, median double, q3 double")
     return stats.join(quart, on="feature", how="left").select(
         "feature", "n", "nulls", "min", "max", "mean", "stddev", "q1", "median", "q3")
 

@@ -42,7 +42,10 @@ def column_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_rate_by_goal_distance(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """Team A rate over bins of distance to goal A, team B over distance to goal B."""
-    df = _valid(spark, data_dir)
+    return goal_distance_rates(_valid(spark, data_dir), k)
+
+
+def goal_distance_rates(df: DataFrame, k: int = 25) -> DataFrame:
     series = {
         "A": (features.goal_distance(preset.GOAL_A), F.col(preset.LABEL_A)),
         "B": (features.goal_distance(preset.GOAL_B), F.col(preset.LABEL_B)),
@@ -52,7 +55,10 @@ def scoring_rate_by_goal_distance(spark: SparkSession, data_dir: str, k: int = 2
 
 def scoring_rate_by_event_time(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     """Both labels over 30 bins of event_time shared by the two labels."""
-    df = _valid(spark, data_dir)
+    return event_time_rates(_valid(spark, data_dir), k)
+
+
+def event_time_rates(df: DataFrame, k: int = 30) -> DataFrame:
     series = {label: (F.col("event_time"), F.col(label)) for label in preset.LABELS}
     return binning.binned_rates(df, series, k, group_name="label_column", shared_range=True)
 
@@ -70,16 +76,16 @@ def ball_position_hexbin(spark: SparkSession, data_dir: str, gridsize: int = 40)
     return profile.hexbin_counts(_valid(spark, data_dir), "ball_pos_x", "ball_pos_y", preset.TARGET, gridsize)
 
 
-def _density_variables() -> dict:
+def density_variables() -> dict:
     return {"ball_speed": features.ball_speed(), "ball_pos_z": F.col("ball_pos_z")}
 
 
 def kernel_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.kernel_density(_valid(spark, data_dir), _density_variables(), preset.TARGET)
+    return profile.kernel_density(_valid(spark, data_dir), density_variables(), preset.TARGET)
 
 
 def approximate_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approximate_kernel_density(_valid(spark, data_dir), _density_variables(), preset.TARGET)
+    return profile.approximate_kernel_density(_valid(spark, data_dir), density_variables(), preset.TARGET)
 
 
 def team_boost_values(df: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ Of identical lines within one file only the smallest line_no loads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import preset
@@ -56,6 +56,26 @@ def _value(raw: Column, name: str) -> Column:
     return _clean_field(F.try_element_at(raw, F.lit(FIELDS.index(name) + 1))).try_cast("double")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines of all files in a folder and below it: file_name, line_no (from 1) and line.
+
+    Large files are read in blocks. Lines are numbered within their block, from
+    the number of lines in the file's earlier blocks. A folder without files
+    raises an error.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    if not files.inputFiles():
+        raise FileNotFoundError(f"no files in {path}")
+    # Row ids rise with the lines of a block; storing them fixes them.
+    lines = checkpointed(files.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                                      F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
+    blocks = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n")
+    in_block = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("at"))
+    return lines.withColumn("in_block", in_block).join(blocks.select("file_name", "block", before.alias("before")), ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("in_block")).alias("line_no"), "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its raw fields (``_raw``) and ``reason`` (NULL when it loads).
 
