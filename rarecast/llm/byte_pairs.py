@@ -86,6 +86,11 @@ def _rank_file(path: str | None) -> bytes:
         return ranks.read()
 
 
+def vocabulary_size(ranks: str | None = None) -> int:
+    """One more than the highest token id of a rank file."""
+    return 1 + max(int(line.split()[1]) for line in _rank_file(ranks).splitlines())
+
+
 def encode_text(df: DataFrame, text: str = "text", output: str = "token_ids", ranks: str | None = None) -> DataFrame:
     """Add each text's token ids, packed as little-endian unsigned 32-bit integers.
 

@@ -25,6 +25,7 @@ from rarecast.llm import (
     suffix_dedup,
 )
 from rarecast.llm.scratch import checkpointed
+from rarecast.session import scratch_path
 
 HELD_OUT_FOLD = 2
 
@@ -124,11 +125,13 @@ def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well a masked language model, trained on the corpus, predicts each document: in all and per word."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = masked_lm.add_score(docs, masked_lm.fit_network(docs))
-    per_word = F.try_divide("lm.log_likelihood", "lm.n_words")
-    return scored.select("doc_id", "lm.n_words", "lm.log_likelihood", per_word.alias("mean_log_likelihood"))
+    """How well a masked language model, trained on the corpus, predicts each document: in all and per token."""
+    path = scratch_path(spark, "token-ids")
+    byte_pairs.encode_text(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "token_ids").write.parquet(path)
+    encoded = spark.read.parquet(path)
+    scored = masked_lm.add_score(encoded, masked_lm.fit_network(encoded, byte_pairs.vocabulary_size()))
+    per_token = F.try_divide("lm.log_likelihood", "lm.n_tokens")
+    return scored.select("doc_id", "lm.n_tokens", "lm.log_likelihood", per_token.alias("mean_log_likelihood"))
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

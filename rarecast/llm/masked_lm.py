@@ -1,232 +1,252 @@
-"""Document scores from a masked language model (pseudo-likelihood).
+"""Document scores from a masked language model (pseudo-likelihood) over token ids.
 
-The model predicts each word from the words on both of its sides. A document's
-score is the sum of the log-probabilities of all its words, so text that reads
+The model predicts each token from the tokens on both of its sides. A document's
+score is the sum of the log-probabilities of all its tokens, so text that reads
 like the rest of the corpus scores high and shuffled or foreign text low.
 
-The vocabulary holds every word that stands in MIN_DOCS documents, so it grows
-with the corpus. A word's probability is that of its class, given the words
-around it, times the word's share of its class in the corpus. The most frequent
-words are classes of their own; others are put with the words that stand beside
-the same very frequent word, which keeps languages and parts of speech apart.
-Rarer words have equal shares, and one more such share is left for unseen words,
-so the probabilities of all words add up to one.
-
-The network that predicts classes adds up one embedding for each neighbour and
-its place in the window, and ends in a softmax. It is trained on all documents:
-every task trains a copy on its part, and the copies are averaged after each round.
+The vocabulary is that of the tokenizer, so the model has one size for any
+corpus. Its tokens are the leaves of a binary tree in which frequent tokens
+stand near the root (a Huffman tree of their counts). A token's probability is
+the product of the chances to turn its way at each node, given the tokens
+around it, so the probabilities of all tokens add up to one. Untrained, each
+node splits its chances as the corpus counts do, with one more of each token.
+
+Training goes over all documents: every task trains a copy on its part, and the
+copies are averaged after each round. A round masks every eighth place, other
+ones each time, and learns to predict these from all places around them.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.llm.columns import number_array
-
-MIN_DOCS = 5
-FREQUENT = 95  # words that are classes of their own
-BESIDE = 31  # the most frequent of these make classes of the words beside them
-REST = FREQUENT + BESIDE  # class of words that never stand beside those, and of rare ones
-EDGE = REST + 1  # stands beside a document's first and last words
-TOKENS = EDGE + 1
 WINDOW = 2
-WIDTH = 16
-PART = 1024
 OFFSETS = [*range(-WINDOW, 0), *range(1, WINDOW + 1)]
-
-
-def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Number of words of each text, and the words of all, in lower case."""
-    trimmed = pc.utf8_trim_whitespace(pc.utf8_lower(texts))
-    words = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), pa.scalar(None, trimmed.type), trimmed))
-    return pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False), words.flatten()
+WIDTH = 16
+PART = 4096  # places scored together
+STEP = 1024  # places learned from together
+MASKED = 8  # one place in so many is learned from in a round
+JOINED = 1 << 20  # tokens of texts that are put together
+PIECE = 1 << 16  # weights per row on their way to the average
+COPY_COLUMNS = ["piece", "seen", "weights"]
+COPY_SCHEMA = "piece bigint, seen bigint, weights binary"
 
 
 @dataclass
-class Vocabulary:
-    """Words, most frequent first, with their classes and log-shares of these; one more entry stands for any other word."""
-
-    words: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
-    classes: np.ndarray = field(default_factory=lambda: np.full(1, REST))
-    shares: np.ndarray = field(default_factory=lambda: np.zeros(1))
-
-    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number of words of each text, and the places in the vocabulary of all words."""
-        lengths, words = split_words(texts)
-        coded = words.dictionary_encode()
-        place = pc.fill_null(pc.index_in(coded.dictionary, self.words), len(self.words)).to_numpy(zero_copy_only=False)
-        return lengths, place[coded.indices.to_numpy()]
+class TokenTree:
+    """For each token the nodes on its way from the root and the side it takes there, and each node's log-odds by the counts."""
+
+    starts: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of_counts(cls, counts: np.ndarray) -> TokenTree:
+        """``counts`` has the corpus count of every token, two or more, with 0 for those never seen."""
+        n = len(counts)
+        heap = [(int(count) + 1, token) for token, count in enumerate(counts)]
+        heapq.heapify(heap)
+        parent, side, odds = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.int8), np.zeros(n - 1, np.float32)
+        for node in range(n, 2 * n - 1):
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[left, right]], side[[left, right]], odds[node - n] = node, (1, -1), np.log(a / b)
+            heapq.heappush(heap, (a + b, node))
+        ways, at, owner = [], np.arange(n), np.arange(n)  # one entry for each step of each token
+        while len(inside := np.flatnonzero(at < 2 * n - 2)):  # one step up for all tokens below the root
+            at, owner = at[inside], owner[inside]
+            ways.append((owner, parent[at] - n, side[at]))
+            at = parent[at]
+        owner, nodes, sides = (np.concatenate(c) for c in zip(*ways, strict=True))
+        order = np.argsort(owner, kind="stable")
+        starts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
+        return cls(starts, nodes[order].astype(np.int32), sides[order].astype(np.float32), odds)
+
+    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes and sides of all steps to these tokens, one token after another, and the number of steps to each."""
+        first = self.starts[tokens]
+        lengths = self.starts[tokens + 1] - first
+        ends = np.cumsum(lengths)
+        step = np.arange(ends[-1]) + np.repeat(first - ends + lengths, lengths)
+        return self.nodes.take(step), self.sides.take(step), lengths
+
+
+def _add_rows(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
+    """Take an AdaGrad step in the given rows, whose changes are added up first."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows.take(order)
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    rows, change = rows[first], np.add.reduceat(change.take(order, axis=0), first, axis=0)
+    squares[rows] += change**2
+    weights[rows] += rate * change / np.sqrt(squares[rows])
 
 
 @dataclass
 class WindowNetwork:
-    """A vocabulary, and weights that predict a word's class from its neighbours'."""
-
-    vocabulary: Vocabulary
-    embed: np.ndarray = field(default_factory=lambda: np.random.default_rng(0).normal(0, 0.1, (len(OFFSETS), TOKENS, WIDTH)).astype(np.float32))
-    out: np.ndarray = field(default_factory=lambda: np.random.default_rng(1).normal(0, 0.1, (WIDTH, EDGE)).astype(np.float32))
-    bias: np.ndarray = field(default_factory=lambda: np.zeros(EDGE, np.float32))
-
-    def _forward(self, around: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """At the places inside ``around``: hidden values, all classes' weights, their sums, and the targets' log-probabilities."""
-        n = len(target)
-        hidden = np.tanh(sum(self.embed[i].take(around[WINDOW + at : WINDOW + at + n], axis=0) for i, at in enumerate(OFFSETS)))
-        scores = hidden @ self.out
-        scores += self.bias
-        own = scores[np.arange(n), target]
-        np.exp(scores, out=scores)
-        total = scores.sum(axis=1)
-        return hidden, scores, total, own - np.log(total)
-
-    def _parts(self, classes: np.ndarray) -> Iterator[np.ndarray]:
-        """Runs of up to PART places, each with its neighbours."""
-        padded = np.pad(classes, WINDOW, constant_values=EDGE)
-        for at in range(0, len(classes), PART):
-            yield padded[at : at + PART + 2 * WINDOW]
-
-    def scores(self, texts: pa.Array) -> list[tuple[int, float]]:
-        """Of each text the number of words, and the sum of their log-probabilities."""
-        lengths, numbers = self.vocabulary.numbers(texts)
-        found, end = [], 0
-        for n in lengths.tolist():
-            own, end = numbers[end : end + n], end + n
-            total = float(self.vocabulary.shares[own].sum())
-            for around in self._parts(self.vocabulary.classes[own]):
-                total += float(self._forward(around, around[WINDOW:-WINDOW])[3].sum(dtype=np.float64))
-            found.append((n, total))
-        return found
-
-    def score(self, text: str | None) -> tuple[int, float]:
-        return self.scores(pa.array([text], pa.string()))[0]
-
-    def train(self, batches: Iterator[pa.Array], rate: float = 0.1) -> int:
-        """Take a step for each run of places; returns how many words were seen."""
-        seen, squares = 0, [np.full_like(w, 1e-6) for w in (self.embed, self.out, self.bias)]
+    """A token tree, and weights that tell the chances at its nodes from the tokens around a place."""
+
+    tree: TokenTree
+    embed: np.ndarray  # one row per token, and one for the edge of a text
+    place: np.ndarray  # how much each neighbour's place counts
+    turn: np.ndarray  # one row per node
+
+    @classmethod
+    def of_counts(cls, counts: np.ndarray) -> WindowNetwork:
+        rng = np.random.default_rng(0)
+        embed = rng.normal(0, 0.3, (len(counts) + 1, WIDTH)).astype(np.float32)
+        place = rng.normal(0, 1, (len(OFFSETS), WIDTH)).astype(np.float32)
+        return cls(TokenTree.of_counts(counts), embed, place, np.zeros((len(counts) - 1, WIDTH), np.float32))
+
+    @property
+    def edge(self) -> int:
+        return len(self.embed) - 1
+
+    def joined(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' tokens with edges around each, and where each text starts."""
+        starts = WINDOW + np.cumsum([0, *(len(t) + WINDOW for t in texts)])
+        tokens = np.full(starts[-1], self.edge, np.int64)
+        for start, text in zip(starts, texts, strict=False):
+            tokens[start : start + len(text)] = text
+        return tokens, starts[:-1]
+
+    def log_chances(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log-probability of the tokens at these places, given those around."""
+        hidden = sum(self.embed.take(tokens[at + offset], axis=0) * self.place[i] for i, offset in enumerate(OFFSETS))
+        nodes, sides, lengths = self.tree.ways(tokens[at])
+        against = -sides * (np.einsum("ij,ij->i", self.turn.take(nodes, axis=0), np.repeat(hidden, lengths, axis=0)) + self.tree.odds.take(nodes))
+        return -np.add.reduceat(np.log(1 + np.exp(np.minimum(against, 80))), np.cumsum(lengths) - lengths)
+
+    def scores(self, texts: list[np.ndarray]) -> list[float]:
+        """The sum of the log-probabilities of each text's tokens."""
+        tokens, starts = self.joined(texts)
+        at = np.flatnonzero(tokens != self.edge)
+        so_far = np.zeros(len(at) + 1)
+        for i in range(0, len(at), PART):
+            so_far[i + 1 : i + PART + 1] = self.log_chances(tokens, at[i : i + PART])
+        so_far = np.cumsum(so_far)
+        ends = np.cumsum([0, *map(len, texts)])
+        return (so_far[ends[1:]] - so_far[ends[:-1]]).tolist()
+
+    def train(self, batches: Iterator[list[np.ndarray]], shift: int = 0, masked: int = MASKED, rate: float = 0.1) -> int:
+        """Learn from one in ``masked`` places of all texts; returns how many places that were."""
+        seen, squares = 0, [np.full_like(w, 1e-4) for w in (self.embed, self.place, self.turn)]
         for texts in batches:
-            for around in self._parts(self._joined(texts)):
-                inside = around[WINDOW:-WINDOW]
-                n, is_word = len(inside), inside != EDGE
-                if not (n_words := int(is_word.sum())):
-                    continue
-                target = np.where(is_word, inside, 0)
-                hidden, error, sums, _ = self._forward(around, target)
-                weight = is_word.astype(np.float32) / np.float32(n_words)
-                error *= (weight / sums)[:, None]
-                error[np.arange(n), target] -= weight
-                back = (error @ self.out.T) * (1 - hidden**2)
-                chosen, moved = np.zeros((len(around), TOKENS), np.float32), np.zeros((len(around), len(OFFSETS), WIDTH), np.float32)
-                chosen[np.arange(len(around)), around] = 1
-                for i, at in enumerate(OFFSETS):
-                    moved[WINDOW + at : WINDOW + at + n, i] = back
-                slope = (chosen.T @ moved.reshape(len(around), -1)).reshape(TOKENS, len(OFFSETS), WIDTH).swapaxes(0, 1)
-                for weights, square, change in zip((self.embed, self.out, self.bias), squares, (slope, hidden.T @ error, error.sum(axis=0)), strict=True):
-                    square += change**2
-                    weights -= rate * change / np.sqrt(square)
-                seen += n_words
+            tokens, _ = self.joined(texts)
+            places = np.flatnonzero(tokens != self.edge)[shift % masked :: masked]
+            for i in range(0, len(places), STEP):
+                at = places[i : i + STEP]
+                around = [self.embed.take(tokens[at + offset], axis=0) for offset in OFFSETS]
+                hidden = sum(a * p for a, p in zip(around, self.place, strict=True))
+                nodes, sides, lengths = self.tree.ways(tokens[at])
+                turn, from_here = self.turn.take(nodes, axis=0), np.repeat(hidden, lengths, axis=0)
+                logit = sides * (np.einsum("ij,ij->i", turn, from_here) + self.tree.odds.take(nodes))
+                missing = (sides / (1 + np.exp(np.clip(logit, -80, 80))))[:, None]
+                back = np.add.reduceat(missing * turn, np.cumsum(lengths) - lengths, axis=0)
+                slopes = np.stack([(back * a).sum(axis=0) for a in around])
+                neighbours = np.concatenate([tokens[at + offset] for offset in OFFSETS])
+                _add_rows(self.turn, squares[2], nodes, missing * from_here, rate)
+                _add_rows(self.embed, squares[0], neighbours, np.concatenate([back * p for p in self.place]), rate)
+                _add_rows(self.place, squares[1], np.arange(len(OFFSETS)), slopes, rate)
+                seen += len(at)
         return seen
 
-    def _joined(self, texts: pa.Array) -> np.ndarray:
-        """The classes of all texts' words, one text after another, with edges between them."""
-        lengths, numbers = self.vocabulary.numbers(texts)
-        joined = np.full(len(numbers) + WINDOW * len(lengths), EDGE)
-        joined[np.arange(len(numbers)) + np.repeat(np.arange(len(lengths)) * WINDOW, lengths)] = self.vocabulary.classes[numbers]
-        return joined
-
     def flat(self) -> np.ndarray:
-        return np.concatenate([self.embed.ravel(), self.out.ravel(), self.bias])
+        return np.concatenate([self.embed.ravel(), self.place.ravel(), self.turn.ravel()])
 
     def with_flat(self, flat: np.ndarray) -> WindowNetwork:
-        embed, out, bias = np.split(flat.astype(np.float32), np.cumsum([self.embed.size, self.out.size]))
-        return WindowNetwork(self.vocabulary, embed.reshape(self.embed.shape), out.reshape(self.out.shape), bias)
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's words, how often they occur and in how many documents."""
-    for batch in batches:
-        lengths, words = split_words(batch.column(0))
-        coded = words.dictionary_encode()
-        codes, end = coded.indices.to_numpy(), 0
-        docs = np.zeros(len(coded.dictionary), np.int64)
-        for n in lengths.tolist():
-            docs[codes[end : end + n]] += 1  # once for each word, however often it occurs
-            end += n
-        yield pa.record_batch({"word": coded.dictionary, "n": np.bincount(codes, minlength=len(docs)), "docs": docs})
-
-
-def fit_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count the words of all texts, the only column, and put them into classes."""
-    words = texts.mapInArrow(_counted, "word string, n bigint, docs bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    kept = F.when(F.col("docs") >= MIN_DOCS, F.col("word")).alias("word")
-    found = words.groupBy(kept).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
-    rare = found.filter(pc.is_null(found["word"]))
-    found = found.filter(pc.is_valid(found["word"])).sort_by([("n", "descending"), ("word", "ascending")])
-    counts = found["n"].to_numpy().astype(np.float64)
-    vocabulary = Vocabulary(pa.array(found["word"].to_pylist(), pa.string()), np.full(len(counts) + 1, REST))
-
-    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shapes = [w.shape for w in (self.embed, self.place, self.turn)]
+        parts = np.split(flat.astype(np.float32), np.cumsum([self.embed.size, self.place.size]))
+        embed, place, turn = (part.reshape(shape) for part, shape in zip(parts, shapes, strict=True))
+        return replace(self, embed=embed, place=place, turn=turn)
+
+
+def _texts(column: pa.Array) -> Iterator[list[np.ndarray]]:
+    """Token ids of a batch's texts, a bounded number of tokens at a time unless one text has more."""
+    texts, size = [], 0
+    for packed in column:
+        texts.append(np.frombuffer(packed.as_py() or b"", "<u4"))
+        size += len(texts[-1])
+        if size >= JOINED:
+            yield texts
+            texts, size = [], 0
+    yield texts
+
+
+def count_tokens(encoded: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each token id occurs in all texts; ``encoded`` has their packed ids as its only column."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                total += np.bincount(np.frombuffer(packed.as_py() or b"", "<u4"), minlength=vocabulary)
+        yield pa.record_batch([np.flatnonzero(total), total[total > 0]], ["token", "n"])
+
+    found = encoded.mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(vocabulary, np.int64)
+    counts[found["token"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _average(copies: DataFrame) -> np.ndarray | None:
+    """The mean of all copies' weights, by the places they have seen; added up piece by piece as they stream in."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list] = {}
         for batch in batches:
-            lengths, numbers = vocabulary.numbers(batch.column(0))
-            joined = np.diff(np.repeat(np.arange(len(lengths)), lengths)) == 0
-            left, right = numbers[:-1][joined], numbers[1:][joined]
-            word, near = np.concatenate([left, right]).astype(np.int64), np.concatenate([right, left])
-            wanted = (near < BESIDE) & (word >= FREQUENT) & (word < len(counts))
-            pairs, n = np.unique(word[wanted] * BESIDE + near[wanted], return_counts=True)
-            yield pa.record_batch({"word": pairs // BESIDE, "near": pairs % BESIDE, "n": n})
-
-    if len(counts) > FREQUENT:
-        pairs = texts.mapInArrow(beside, "word bigint, near bigint, n bigint").groupBy("word", "near").agg(F.sum("n").alias("n"))
-        expected = F.get(number_array(np.sqrt(counts[:BESIDE]).tolist()), F.col("near").cast("int"))
-        nearest = pairs.groupBy("word").agg(F.max_by("near", F.struct(F.col("n") / expected, -F.col("near"))).alias("near")).toArrow()
-        vocabulary.classes[nearest["word"].to_numpy()] = FREQUENT + nearest["near"].to_numpy()
-    vocabulary.classes[: min(FREQUENT, len(counts))] = np.arange(min(FREQUENT, len(counts)))
-    n_rare, rare_words = (rare["n"][0].as_py(), rare["words"][0].as_py()) if rare.num_rows else (1, 0)
-    totals = np.bincount(vocabulary.classes, np.append(counts, n_rare))
-    vocabulary.shares = np.log(np.append(counts, n_rare / (rare_words + 1)) / totals[vocabulary.classes])
-    return vocabulary
-
-
-def fit_network(docs: DataFrame, text: str = "text", key: str = "doc_id", one_in: int = 1, rounds: int = 2) -> WindowNetwork:
-    """Count words in all documents and train on all, or on one in ``one_in`` of them, picked by the hash of their key.
-
-    What comes back to the driver is the vocabulary and one set of weights,
-    whatever the number of tasks. Null texts are passed over. With no documents
-    the network stays untrained and finds all words alike.
+            for row in batch.to_pylist():
+                total = sums.setdefault(row["piece"], [0, 0])
+                total[0] += row["seen"]
+                total[1] = total[1] + np.frombuffer(row["weights"], np.float32) * np.float64(row["seen"])
+        for piece, (seen, total) in sums.items():
+            yield pa.record_batch([[piece], [seen], [(total / seen).astype(np.float32).tobytes()]], COPY_COLUMNS)
+
+    pieces = sorted(copies.repartition("piece").mapInArrow(add_up, COPY_SCHEMA).collect(), key=lambda r: r.piece)
+    return np.concatenate([np.frombuffer(r.weights, np.float32) for r in pieces]) if pieces else None
+
+
+def fit_network(encoded: DataFrame, vocabulary: int, tokens: str = "token_ids", rounds: int = 1, masked: int = MASKED) -> WindowNetwork:
+    """Count the tokens of all texts and train on all of them.
+
+    ``tokens`` holds packed token ids below ``vocabulary``; null ones are
+    passed over. The texts are read once for the counts and once per round, so
+    pass a stored table. What comes back to the driver, and goes to the tasks,
+    is the counts and one set of weights, whose size depends on the vocabulary
+    alone. With no texts, all tokens are about equally likely.
     """
-    docs = docs.where(F.col(text).isNotNull())
-    network = WindowNetwork(fit_vocabulary(docs.select(text)))
-    network.bias[np.bincount(network.vocabulary.classes, minlength=EDGE) == 0] = -1e9  # classes without words
-    picked = docs.where(F.pmod(F.xxhash64(F.lit("train"), key), F.lit(one_in)) == 0).select(text)
-    for _ in range(rounds):
+    encoded = encoded.select(tokens)
+    network = WindowNetwork.of_counts(count_tokens(encoded, vocabulary))
+    for shift in range(rounds):
 
-        def trained(batches: Iterator[pa.RecordBatch], start: WindowNetwork = network) -> Iterator[pa.RecordBatch]:
+        def trained(batches: Iterator[pa.RecordBatch], start: WindowNetwork = network, shift: int = shift) -> Iterator[pa.RecordBatch]:
             copy = start.with_flat(start.flat())
-            seen = copy.train(batch.column(0) for batch in batches)
-            if seen:
-                flat = copy.flat()
-                yield pa.record_batch({"place": np.arange(len(flat), dtype=np.int32), "total": flat.astype(np.float64) * seen, "seen": np.full(len(flat), seen)})
-
-        mean = F.sum("total") / F.sum("seen")
-        weights = picked.mapInArrow(trained, "place int, total double, seen bigint").groupBy("place").agg(mean.alias("weight")).orderBy("place").toArrow()
-        if weights.num_rows:
-            network = network.with_flat(weights["weight"].to_numpy())
+            seen = copy.train((texts for batch in batches for texts in _texts(batch.column(0))), shift, masked)
+            flat = copy.flat()
+            for piece, at in enumerate(range(0, len(flat) if seen else 0, PIECE)):
+                yield pa.record_batch([[piece], [seen], [flat[at : at + PIECE].tobytes()]], COPY_COLUMNS)
+
+        weights = _average(encoded.mapInArrow(trained, COPY_SCHEMA))
+        network = network if weights is None else network.with_flat(weights)
     return network
 
 
-def add_score(df: DataFrame, network: WindowNetwork, text: str = "text", output: str = "lm") -> DataFrame:
-    """Add each whole text's pseudo-likelihood: a struct of ``n_words`` and ``log_likelihood``.
+def add_score(df: DataFrame, network: WindowNetwork, tokens: str = "token_ids", output: str = "lm") -> DataFrame:
+    """Add each whole text's pseudo-likelihood: a struct of ``n_tokens`` and ``log_likelihood``.
 
-    A null or empty text has no words and log-likelihood 0. A column already named like the output is replaced.
+    Null or no token ids give 0 tokens and log-likelihood 0. A column already named like the output is replaced.
     """
 
-    @F.arrow_udf("struct<n_words: bigint, log_likelihood: double>")
-    def scored(texts: pa.Array) -> pa.Array:
-        return pa.array([{"n_words": n, "log_likelihood": total} for n, total in network.scores(texts)], pa.struct([("n_words", pa.int64()), ("log_likelihood", pa.float64())]))
+    @F.arrow_udf("struct<n_tokens: bigint, log_likelihood: double>")
+    def scored(packed: pa.Array) -> pa.Array:
+        found = [(len(text), total) for texts in _texts(packed) for text, total in zip(texts, network.scores(texts), strict=True)]
+        n_tokens, totals = zip(*found, strict=True) if found else ((), ())
+        return pa.StructArray.from_arrays([pa.array(n_tokens, pa.int64()), pa.array(totals, pa.float64())], ["n_tokens", "log_likelihood"])
 
-    return df.withColumn(output, scored(F.col(text)))
+    return df.withColumn(output, scored(F.col(tokens)))

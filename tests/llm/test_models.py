@@ -34,31 +34,61 @@ def test_languages_of_held_out_texts(spark):
     assert untrained.predict("any text") == ("und", 0.0)
 
 
+def packed(*tokens: int) -> bytearray:
+    return bytearray(np.array(tokens, "<u4").tobytes())
+
+
 def test_model_prefers_text_in_order(spark):
     rng = random.Random(5)
-    story = lambda: " ".join(f"{a} saw {b} today ." for a, b in zip(*(rng.choices(["ann", "bob", "cat", "dog"], k=30) for _ in range(2)), strict=True))
-    docs = spark.createDataFrame([(i, story()) for i in range(300)] + [(900, None), (901, "")], "doc_id int, text string")
-    network = masked_lm.fit_network(docs, one_in=1, rounds=3)
+    story = lambda: [t for a, b in zip(*(rng.choices([1, 2, 3, 4], k=30) for _ in range(2)), strict=True) for t in (a, 10, b, 11, 12)]
+    rows = [(i, packed(*story()), "x") for i in range(300)] + [(900, None, "x"), (901, packed(), "x")]
+    docs = spark.createDataFrame(rows, "doc_id int, token_ids binary, lm string")
+    network = masked_lm.fit_network(docs, 20, rounds=3, masked=2)
     texts = [story() for _ in range(20)]
-    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts]
-    assert all(network.score(a)[1] > network.score(b)[1] for a, b in zip(texts, shuffled, strict=True))
+    shuffled = [rng.sample(t, len(t)) for t in texts]
+    assert all(a > b for a, b in zip(network.scores([np.array(t) for t in texts]), network.scores([np.array(t) for t in shuffled]), strict=True))
     scored = {r.doc_id: r.lm for r in masked_lm.add_score(docs, network).collect()}
-    assert tuple(scored[900]) == tuple(scored[901]) == (0, 0.0)
-    assert masked_lm.fit_network(docs.limit(0)).score("a b")[0] == 2
+    assert tuple(scored[900]) == tuple(scored[901]) == (0, 0.0) and scored[0].n_tokens == 150
+    assert masked_lm.add_score(docs.limit(0), network).count() == 0
+
+
+def chance_by_hand(network: masked_lm.WindowNetwork, text: list[int], at: int) -> np.ndarray:
+    """Probabilities of all tokens at one place, node by node."""
+    padded = [network.edge] * 2 + text + [network.edge] * 2
+    hidden = sum(network.embed[padded[at + 2 + offset]] * network.place[i] for i, offset in enumerate((-2, -1, 1, 2)))
+    chances = np.ones(network.edge)
+    for token in range(network.edge):
+        for step in range(network.tree.starts[token], network.tree.starts[token + 1]):
+            node = network.tree.nodes[step]
+            chances[token] /= 1 + np.exp(-network.tree.sides[step] * (network.turn[node] @ hidden + network.tree.odds[node]))
+    return chances
+
+
+def test_scores_add_up_chances_of_all_tokens(spark):
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 30, n).tolist() for n in (0, 1, 2, 40, 7)]
+    docs = spark.createDataFrame([(packed(*t),) for t in texts * 20], "token_ids binary")
+    network = masked_lm.fit_network(docs, 33)
+    assert np.abs(network.turn).max() > 0
+    for text, score in zip(texts, network.scores([np.array(t, np.int64) for t in texts]), strict=True):
+        chances = [chance_by_hand(network, text, at) for at in range(len(text))]
+        assert all(abs(c.sum() - 1) < 1e-5 for c in chances)
+        assert abs(sum(np.log(c[t]) for c, t in zip(chances, text, strict=True)) - score) < 1e-3
 
 
-def test_few_documents_are_all_learned_from(spark):
-    story = " ".join(f"{name} saw the dog today ." for name in ["ann", "bob", "cat", "eve"] * 60)
-    docs = spark.createDataFrame([(i, story) for i in range(6)], "doc_id int, text string")
-    n_words, total = masked_lm.fit_network(docs).score(story)
-    assert total / n_words > -1
+def test_few_documents_tell_common_from_unseen_tokens(spark):
+    docs = spark.createDataFrame([(packed(*[1, 2, 3] * 5),)] * 4, "token_ids binary")
+    network = masked_lm.fit_network(docs, 1000)
+    common, unseen = network.scores([np.array([1, 2, 3]), np.array([7, 8, 9])])
+    assert common > unseen + 5
+    untrained = masked_lm.fit_network(docs.limit(0), 1000).scores([np.array([1]), np.array([999])])
+    assert np.allclose(untrained, np.log(1 / 1000), atol=0.1)
 
 
-def test_every_word_has_its_own_probability(spark):
-    common = [a + b for a in "bcdfghklmn" for b in ("ana", "omo", "iti", "ere", "usu", "ala", "eke", "opo", "ubu", "ifi", "ama", "ono", "epe")]
-    rows = [(i, " ".join(["the", *common[i % 13 :], "the", *common[:: i % 3 + 1], f"rare{i}"])) for i in range(40)]
-    network = masked_lm.fit_network(spark.createDataFrame(rows, "doc_id int, text string"))
-    assert set(network.vocabulary.words.to_pylist()) == {"the", *common}
-    chance = {word: np.exp(network.score(word)[1]) for word in ["the", *common, *(f"rare{i}" for i in range(40)), "unseen"]}
-    assert abs(sum(chance.values()) - 1) < 1e-4
-    assert min(chance[word] for word in common) > chance["unseen"]
+def test_long_texts_score_like_their_parts(monkeypatch):
+    rng = np.random.default_rng(2)
+    network = masked_lm.WindowNetwork.of_counts(np.arange(50))
+    text = rng.integers(0, 50, 10_000)
+    whole = network.scores([text])[0]
+    monkeypatch.setattr(masked_lm, "PART", 7)
+    assert abs(network.scores([text[:3], text])[1] - whole) < 1e-2
