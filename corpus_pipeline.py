@@ -7,7 +7,7 @@ Parquet to the cluster's shared folder and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarecast.llm import byte_pairs, language_id, mixing, secret_scan, simhash
@@ -17,16 +17,24 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the language found in the text in place of the given one; documents without a language go."""
-    found = language_id.add_language(docs, language_id.fit_languages(docs))
-    found = found.where(F.col("language.lang") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.col("language.lang")).select(COLUMNS)
+    """Put the language found in the text in place of the given one; texts that are null or have no letter go.
+
+    If no document has a language to learn from, all others stay, with none.
+    """
+    found = language_id.add_language(docs.where(F.col("text").rlike(r"\p{L}")), language_id.fit_languages(docs))
+    return found.withColumn("lang", F.nullif("language.lang", F.lit(language_id.UNDETERMINED))).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies: 3-word shingles, 2 differing bits at most."""
+    """Keep the document with the smallest id of each group of near copies: 3-word shingles, 2 differing bits at most.
+
+    Of several rows with its id, one stays. Rows without an id belong to no group and all stay.
+    """
     groups = simhash.near_duplicates(simhash.add_fingerprint(docs.select("doc_id", "text"), shingle_words=3), radius=2)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(*COLUMNS))
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("copy", F.row_number().over(order)).where("copy = 1")
+    return kept.select(COLUMNS).union(docs.where("doc_id is null").select(COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ joined. Only tokens near the cut can differ from those of the undivided text,
 so a join re-encodes a window around it. The window grows outwards to the next
 place where a non-space is followed by white space. No match of the split
 pattern spans such a place, whatever surrounds it, so every token outside the
-window is final. Texts without white space grow the window to the whole text.
+window is final. Where there is no such place, the window is the whole text, and
+its halves need not be encoded. Very long runs of white space are encoded apart:
+all but the last of their characters are always one match, which the pattern
+would find by trying every length.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ LEAF_TOKENS = 4096
 STABLE = r"\P{White_Space}(?=\p{White_Space})"
 STABLE_AFTER = regex.compile(STABLE)
 STABLE_BEFORE = regex.compile("(?r)" + STABLE)
+LONG_SPACE = regex.compile(r"\p{White_Space}{4096,}")
 
 
 class TreeCodec:
@@ -37,6 +41,7 @@ class TreeCodec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.leaf_chars = leaf_chars
         self.vocabulary = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.one_match = tiktoken.Encoding("one match", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.n_bytes = [0] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.n_bytes[rank] = len(token)
@@ -46,18 +51,27 @@ class TreeCodec:
 
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self.leaf_chars:
-            return self.vocabulary.encode_ordinary(text[start:end])
+            return self._encode_window(text[start:end])
         cut = (start + end) // 2
+        before, after = STABLE_BEFORE.search(text, start, cut + 1), STABLE_AFTER.search(text, cut, end)
+        if not before and not after:
+            return self._encode_window(text[start:end])
         left, right = self._encode(text, start, cut), self._encode(text, cut, end)
-        before = STABLE_BEFORE.search(text, start, cut + 1)
         window_start = before.end() if before else start
         if window_start == cut:
             return left + right
-        after = STABLE_AFTER.search(text, cut, end)
         window_end = after.end() if after else end
         kept = len(left) - self._n_tokens(reversed(left), text[window_start:cut])
         skipped = self._n_tokens(right, text[cut:window_end])
-        return left[:kept] + self.vocabulary.encode_ordinary(text[window_start:window_end]) + right[skipped:]
+        return left[:kept] + self._encode_window(text[window_start:window_end]) + right[skipped:]
+
+    def _encode_window(self, text: str) -> list[int]:
+        tokens, done = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) > LEAF_CHARS else ():
+            end = run.end() - (run.end() < len(text))
+            tokens += self.vocabulary.encode_ordinary(text[done : run.start()]) + self.one_match.encode_ordinary(text[run.start() : end])
+            done = end
+        return tokens + self.vocabulary.encode_ordinary(text[done:])
 
     def _n_tokens(self, tokens, text: str) -> int:
         """How many of the first tokens make up the text."""

@@ -123,15 +123,18 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     A document's first row has the parts of its text that are taken at least
     once, the second those taken at least twice, and so on; a document that the
     mix leaves out has no row. Parts keep their order and the white space after
-    their words. n_chars, if there, is brought up to date.
+    their words. n_chars, if there, is brought up to date. Rows that share a
+    doc_id each get the parts drawn for all of them.
     """
     _, parts = plan_mix(checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))))
     used = parts.groupBy("doc_id", "first_word", "n_words").agg(F.count("*").alias("times"))
     part = F.struct(F.col("first_word").cast("int").alias("first"), F.col("n_words").cast("int").alias("n"), "times")
     used = used.groupBy("doc_id").agg(F.array_sort(F.collect_list(part)).alias("taken"), F.max("times").alias("most"))
-    mixed = docs.join(used, "doc_id").withColumn("repeat", F.explode(F.expr("sequence(1L, most)")))
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    mixed = rows.join(used, F.col("row.doc_id") == F.col("doc_id")).withColumn("repeat", F.explode(F.expr("sequence(1L, most)")))
+    words = F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     taken = F.filter("taken", lambda p: p["times"] >= F.col("repeat"))
     text = let(words, lambda w: F.array_join(F.flatten(F.transform(taken, lambda p: F.slice(w, p["first"] + 1, p["n"]))), ""))
-    mixed = mixed.withColumn("text", text)
-    return mixed.select(*(F.char_length("text").cast("bigint").alias(c) if c == "n_chars" else c for c in docs.columns))
+    mixed = mixed.select("row", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    return mixed.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))

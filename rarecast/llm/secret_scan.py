@@ -29,21 +29,49 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 FIRST, SIZE = 43, 80  # the codes of + to z
 
 
+def _block_size(items: Column) -> Column:
+    """Items are looked up in blocks, as many as each has items: a long list then costs little more than a short one."""
+    return F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+
+
+def _in_blocks(items: Column) -> Column:
+    size = _block_size(items)
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.size(items) / size), F.lit(1)).cast("int") - 1), lambda b: F.slice(items, b * size + 1, size))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
+
+
+def _block_sums(sizes: Column) -> Column:
+    """The sum of all sizes before each block."""
+    return let(F.transform(_in_blocks(sizes), _total), lambda sums: F.transform(sums, lambda _, b: _total(F.slice(sums, F.lit(1), b))))
+
+
+def _sum_before(summed: Column, i: Column) -> Column:
+    size = _block_size(summed["sizes"])
+    block = F.floor(i / size).cast("int")
+    return F.get(summed["sums"], block) + _total(F.slice(summed["sizes"], block * size + 1, i - block * size))
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Places of the pattern's matches, left to right without overlap, whose group is long enough."""
 
-    def place(found: Column, x: Column) -> Column:
-        start = found["at"] + F.char_length(x["gap"])
-        end = start + F.char_length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), x["match"].alias("found"))
-        kept = F.when(F.char_length(x["held"]) >= least, F.concat(found["spans"], F.array(span))).otherwise(found["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+    def placed(summed: Column) -> Column:
+        def place(x: Column, i: Column) -> Column:
+            start = _sum_before(summed, i) + x["gap"]
+            return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.char_length(x["match"])).alias("end"), F.lit(kind).alias("kind"),
+                            x["match"].alias("found"), x["held"].alias("held"))
+
+        kept = F.filter(F.transform(summed["parts"], place), lambda s: s["held"] >= least)
+        return F.transform(kept, lambda s: F.struct(*(s[name].alias(name) for name in ("start", "rank", "end", "kind", "found"))))
 
     regex = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"), F.regexp_extract_all(text, regex, F.lit(group)).alias("held"))
-    parts = F.filter(parts, lambda x: x["match"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, place)["spans"]).otherwise(F.array().cast(SPANS))
+    parts = F.transform(F.filter(parts, lambda x: x["match"].isNotNull()), lambda x: F.struct(
+        F.char_length(x["gap"]).alias("gap"), x["match"].alias("match"), F.char_length(x["held"]).alias("held"), (F.char_length(x["gap"]) + F.char_length(x["match"])).alias("size")))
+    summed = let(parts, lambda p: let(F.struct(p["size"].alias("sizes"), _block_sums(p["size"]).alias("sums"), p.alias("parts")), placed))
+    return F.when(text.rlike(pattern), summed.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
@@ -119,8 +147,10 @@ def find_secrets(df: DataFrame, model: RandomnessModel, text: str = "text", outp
 
     def added(known: Column) -> Column:
         candidates = _spans(whole, RANDOM, CANDIDATE, 0, 1)
-        free = F.filter(candidates, lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-        return F.array_sort(F.concat(known, F.filter(free, lambda c: model.score(c["found"]) >= least_score)))
+        blocks = F.transform(_in_blocks(known), lambda b: F.struct(F.array_min(b["start"]).alias("start"), F.array_max(b["end"]).alias("end"), b.alias("spans")))
+        meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+        free = lambda blocks: F.filter(candidates, lambda c: ~F.coalesce(F.exists(blocks, lambda b: meet(b, c) & F.exists(b["spans"], lambda k: meet(k, c))), F.lit(False)))
+        return F.array_sort(F.concat(known, F.filter(let(blocks, free), lambda c: model.score(c["found"]) >= least_score)))
 
     return df.withColumn(output, let(known_secrets(F.col(text)), added))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -54,7 +56,15 @@ def test_events_are_folded(spark):
     assert chat.format_chats(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("text", ["", "a" * 70_000, " " * 5000 + "x"])
+@pytest.mark.parametrize("text", ["", "a" * 70_000, " " * 5000 + "x", "ab" + "\n" * 9000, "x" + " " * 9000 + "\n" + "é b" * 900 + "\t" * 5000 + "y"])
 def test_texts_without_stable_places(text):
     codec = byte_pairs.TreeCodec(byte_pairs._rank_file(None))
     assert np.array_equal(codec.encode(text), codec.vocabulary.encode_ordinary(text))
+
+
+@pytest.mark.parametrize("letter", [" ", "a", "\n"])
+def test_a_million_equal_characters(letter):
+    codec, text = byte_pairs.TreeCodec(byte_pairs._rank_file(None)), f"first {letter * 1_000_000} last"
+    started = time.monotonic()
+    assert codec.decode(codec.encode(text)) == text.encode()
+    assert time.monotonic() - started < 20
