@@ -2,9 +2,10 @@
 
 A log holds events: a whole message, a streamed piece of one, an edit that
 replaces its text so far, or a regeneration that discards it and everything
-after it. Events are partitioned by conversation, sorted by sequence and folded
-one conversation at a time as they stream by; only the messages of the current
-conversation are held.
+after it. What regenerations leave of a conversation follows from its events'
+numbers alone. The texts are partitioned by message, sorted by sequence and
+folded as they stream by, so a task holds one message's text at a time and a
+very long conversation is spread over all tasks.
 
 Each turn renders as ``<|im_start|>role``, a line break, the text, ``<|im_end|>``
 and a line break. Inside roles and texts a backslash breaks up every control
@@ -16,17 +17,21 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MESSAGE, DELTA, EDIT, REGENERATE = "message", "delta", "edit", "regenerate"
+#: Smaller than any sequence number.
+BEFORE_ALL = -(2**63)
+#: A task passes turns on once their texts have so many characters.
+BATCH_CHARS = 4_000_000
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 CONTROL = re.compile(r"\\|<(?=\||s>|/s>|<SYS>>|</SYS>>)|\[(?=/?INST\])")
 TURN = re.compile(r"<\|im_start\|>((?:\\.|[^\\\n])*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
-TURN_SCHEMA = "conv_id bigint, position int, role string, text string, formatted string, loss_start int, loss_end int"
+TURN_SCHEMA = "conv_id bigint, position bigint, role string, text string, formatted string, loss_start int, loss_end int"
 
 
 def escape(text: str) -> str:
@@ -49,38 +54,49 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(m[1]), unescape(m[2])) for m in TURN.finditer(formatted)]
 
 
-def fold_events(events: Iterator[tuple[int | None, str, str, str]]) -> list[tuple[str, str]]:
-    """Final (role, text) messages of one conversation's (message, kind, role, text) events, in order."""
-    messages: dict[int | None, tuple[str, list[str]]] = {}
-    for message, kind, role, text in events:
-        if kind == REGENERATE:
-            order = list(messages)
-            for later in order[order.index(message):] if message in messages else []:
-                del messages[later]
-        elif kind == DELTA and message in messages:
-            messages[message][1].append(text)
-        elif kind == EDIT and message in messages:
-            messages[message] = (messages[message][0], [text])
-        else:
-            messages[message] = (role, [text])
-    return [(role, "".join(parts)) for role, parts in messages.values()]
+def fold_message(events: Iterable[tuple[str, str, str]]) -> tuple[str, str]:
+    """Final role and text of one message's (kind, role, text) events, in order."""
+    role, parts = None, []
+    for kind, event_role, text in events:
+        if role is None or kind not in (DELTA, EDIT):
+            role = event_role
+        if kind != DELTA:
+            parts.clear()
+        parts.append(text)
+    return role, "".join(parts)
 
 
 def _turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True))
+    """Rendered turns of rows sorted by message, the row with its position first."""
+    rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(7)), strict=True))
     names = [field.split()[0] for field in TURN_SCHEMA.split(", ")]
-    types = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int32()]
-    out: list[tuple] = []
-    for conv_id, events in itertools.groupby(rows, key=lambda row: row[0]):
-        for position, (role, text) in enumerate(fold_events(event[1:] for event in events)):
-            formatted, start, end = render_turn(role, text)
-            is_target = role == "assistant"
-            out.append((conv_id, position, role, text, formatted, start if is_target else None, end if is_target else None))
-            if len(out) >= 2000:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
-                out = []
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int32()]
+    batch = lambda turns: pa.record_batch([pa.array(c, t) for c, t in zip(zip(*turns, strict=True), types, strict=True)], names)
+    out, size = [], 0
+    for (conv_id, _), events in itertools.groupby(rows, key=lambda row: row[:2]):
+        _, _, position, discarded, *_ = next(events)
+        if position is None:
+            continue
+        role, text = fold_message(event[4:] for event in events if event[3] > discarded)
+        formatted, start, end = render_turn(role, text)
+        is_target = role == "assistant"
+        out.append((conv_id, position, role, text, formatted, start if is_target else None, end if is_target else None))
+        size += len(text)
+        if len(out) >= 2000 or size >= BATCH_CHARS:
+            yield batch(out)
+            out, size = [], 0
     if out:
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
+        yield batch(out)
+
+
+def kept_messages(log: DataFrame) -> DataFrame:
+    """Messages that no regeneration discards for good: their position, and the last number that one discards."""
+    is_cut = F.col("kind") == REGENERATE
+    messages = log.groupBy("conv_id", "message").agg(F.max(F.when(~is_cut, F.col("seq"))).alias("last"), F.max(F.when(is_cut, F.col("seq"))).alias("cut"))
+    order = Window.partitionBy("conv_id").orderBy("message")
+    cut = F.coalesce(F.max("cut").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(BEFORE_ALL))
+    messages = messages.withColumn("discarded", cut).where(F.col("last") > F.col("discarded"))
+    return messages.select("conv_id", "message", (F.row_number().over(order) - 1).cast("bigint").alias("position"), F.col("discarded").alias("seq"))
 
 
 def format_chats(events: DataFrame) -> DataFrame:
@@ -93,13 +109,20 @@ def format_chats(events: DataFrame) -> DataFrame:
     formatted that a model learns to write, null but for assistants. Rows of a
     conversation are adjacent and sorted by position.
 
+    Messages are numbered in the order of their conversation. A regeneration
+    discards all that was sent before it of its message and of those with higher
+    numbers; what follows starts them anew.
+
     A null role or text counts as empty, an unknown kind as a whole message.
-    Null sequence numbers come first; events with the same number are ordered
-    by message, kind, role and text. A piece or an edit of a message that has
-    not begun begins it. Rows with a null conv_id form one conversation.
+    Null sequence numbers come first; events of a message with the same number
+    are ordered by kind, role and text, regenerations last. A piece or an edit
+    of a message that has not begun begins it. Events with a null message form
+    the first message, rows with a null conv_id one conversation.
     """
     text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("kind", "role", "text")]
-    keys = ["conv_id", "seq", "message", "kind", "role", "text"]
-    log = events.select(F.col("conv_id").cast("bigint"), F.col("seq").cast("bigint"), F.col("message").cast("bigint"), *text)
-    log = log.repartition("conv_id").sortWithinPartitions(*keys)
-    return log.select("conv_id", "message", "kind", "role", "text").mapInArrow(_turns, TURN_SCHEMA)
+    seq = F.coalesce(F.col("seq").cast("bigint"), F.lit(BEFORE_ALL + 1)).alias("seq")
+    log = events.select(F.col("conv_id").cast("bigint"), F.col("message").cast("bigint"), seq, *text)
+    rows = log.where(F.col("kind") != REGENERATE).unionByName(kept_messages(log), allowMissingColumns=True)
+    rows = rows.select("conv_id", "message", "position", "seq", "kind", "role", "text").repartition("conv_id", "message")
+    rows = rows.sortWithinPartitions("conv_id", "message", F.asc_nulls_last("position"), "seq", "kind", "role", "text")
+    return rows.mapInArrow(_turns, TURN_SCHEMA).repartition("conv_id").sortWithinPartitions("conv_id", "position")
