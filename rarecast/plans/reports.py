@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import preset
-from ..operators import possession, quality, roster
+from ..operators import box_score, possession, quality, roster
 from ..sources import frames as frame_source
 
 
@@ -78,3 +78,10 @@ def segment_outcome_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per play segment of valid frames, its length, the scoring team and how much that team attacked."""
     return possession.segment_outcomes(frame_source.valid_frames(spark, data_dir),
                                        frame_source.read_table(spark, data_dir, "ball_touches"))
+
+
+def match_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each player of every match did: goals, assists, touches, boost and distance to the ball."""
+    score = box_score.box_score(frame_source.valid_frames(spark, data_dir), frame_source.read_table(spark, data_dir, "ball_touches"))
+    return roster.with_handles(score, frame_source.read_table(spark, data_dir, "match_players")).select(
+        "match_id", "slot", "team", "player_handle", "goals", "assists", "touches", "mean_boost", "mean_ball_distance")

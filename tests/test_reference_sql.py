@@ -63,6 +63,7 @@ JOBS = {
     "frame_possession_features": (reports.frame_possession_features, ["frame_id"], 1e-12),
     "segment_outcome_features": (reports.segment_outcome_features, ["match_id", "event_id"], 1e-12),
     "player_form_over_time": (reports.player_form_over_time, ["player_key", "week"], 1e-12),
+    "match_box_score": (reports.match_box_score, ["match_id", "slot"], 1e-9),
     "ball_position_hexbin": (profiles.ball_position_hexbin, ["class", "col", "row"], 1e-9),
     "kernel_density_by_class": (profiles.kernel_density_by_class, ["variable", "class", "point"], 1e-9),
 }
