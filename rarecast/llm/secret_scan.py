@@ -156,13 +156,28 @@ def find_secrets(df: DataFrame, model: RandomnessModel, text: str = "text", outp
 
 
 def redact(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
-    """The text with each secret replaced by the mark, overlapping ones by a single mark."""
+    """The text with each secret replaced by the mark, overlapping ones by a single mark.
 
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+    The text is cut into one piece for each block of secrets, so that a text full of them is not copied for every one.
+    """
+
+    def cut(piece: Column, spans: Column, offset: Column) -> Column:
+        def add(done: Column, span: Column) -> Column:
+            start = span["start"] - offset
+            before = F.substring(piece, done["at"] + 1, F.greatest(start - done["at"], F.lit(0)))
+            out = F.when(start >= done["at"], F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"])
+            return F.struct(F.greatest(done["at"], span["end"] - offset).alias("at"), out.alias("out"))
+
+        return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, lambda done: done["out"])
+
+    def pieces(cuts: Column) -> Column:
+        def clean(spans: Column, i: Column) -> Column:
+            """From the end of all earlier secrets to the end of this block's."""
+            offset = F.coalesce(F.array_max(F.slice(cuts["ends"], F.lit(1), i)), F.lit(0))
+            return let(offset, lambda at: let(F.substring(text, at + 1, F.greatest(F.get(cuts["ends"], i) - at, F.lit(0))), lambda piece: cut(piece, spans, at)))
+
+        rest = F.substring(text, F.array_max(cuts["ends"]) + 1, F.char_length(text))
+        return F.concat(F.array_join(F.transform(cuts["blocks"], clean), ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, cut, rest)).otherwise(text)
+    blocks = let(_in_blocks(secrets), lambda b: F.struct(b.alias("blocks"), F.transform(b, lambda spans: F.array_max(spans["end"])).alias("ends")))
+    return F.when(F.size(secrets) > 0, let(blocks, pieces)).otherwise(text)
