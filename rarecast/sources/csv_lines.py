@@ -112,10 +112,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line, reason) of every rejected physical line, copies included."""
-    return _rejected(parse_lines(lines))
+    return rejected(parse_lines(lines))
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
@@ -124,10 +124,10 @@ def loaded_lines(lines: DataFrame) -> DataFrame:
 
     A trailing carriage return is no part of a line.
     """
-    return _loaded(parse_lines(lines))
+    return loaded(parse_lines(lines))
 
 
-def _loaded(parsed: DataFrame) -> DataFrame:
+def loaded(parsed: DataFrame) -> DataFrame:
     ok = parsed.where(F.col("reason").isNull())
     # Identical lines have identical fields: a hash aggregate keeps the first line number.
     text = F.regexp_replace("line", r"\r\z", "").alias("line")
@@ -158,6 +158,6 @@ def load(lines: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, s
     """Write the typed table of loaded lines and the quarantine of rejected ones."""
     paths = {"frames": f"{out_dir}/frames", "quarantine": f"{out_dir}/quarantine"}
     parsed = checkpointed(parse_lines(lines))
-    typed_frames(_loaded(parsed)).write.mode(mode).parquet(paths["frames"])
-    _rejected(parsed).write.mode(mode).parquet(paths["quarantine"])
+    typed_frames(loaded(parsed)).write.mode(mode).parquet(paths["frames"])
+    rejected(parsed).write.mode(mode).parquet(paths["quarantine"])
     return paths

@@ -24,12 +24,13 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: s
     lines = reader.parquet(source_dir)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        loaded = csv_lines.loaded_lines(batch).withColumn("line_key", F.sha2("line", 256))
+        # Stored, so that each line is parsed once for both tables and not again in every filter.
+        parsed = csv_lines.parse_lines(batch).persist()
+        loaded = csv_lines.loaded(parsed).withColumn("line_key", F.sha2("line", 256))
         csv_lines.typed_frames(loaded, "line_key").write.mode("overwrite").parquet(
             f"{out_dir}/frames/epoch={epoch_id}")
-        csv_lines.rejected_lines(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}")
-        batch.unpersist()
+        csv_lines.rejected(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}")
+        parsed.unpersist()
 
     q = (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
