@@ -154,3 +154,10 @@ def test_lines_of_a_large_file_are_numbered_across_blocks(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(FileNotFoundError):
         csv_lines.read_lines(spark, str(tmp_path / "empty"))
+
+
+def test_samples_and_splits_read_stored_inputs(spark, sf0001, monkeypatch):
+    read, split = [], modeling.sampling.stratified_split
+    monkeypatch.setattr(modeling.sampling, "stratified_split", lambda df, *a, **k: read.extend(df.inputFiles()) or split(df, *a, **k))
+    modeling.prepare(spark, sf0001, k=None)
+    assert read and not any("game_frames" in path for path in read)
