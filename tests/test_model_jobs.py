@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarecast import preset
-from rarecast.operators import quantiles
+from rarecast.operators import quantiles, validation
 from rarecast.plans import exports, model_jobs, modeling, samples
 from rarecast.sources import csv_lines
 
@@ -161,3 +161,14 @@ def test_samples_and_splits_read_stored_inputs(spark, sf0001, monkeypatch):
     monkeypatch.setattr(modeling.sampling, "stratified_split", lambda df, *a, **k: read.extend(df.inputFiles()) or split(df, *a, **k))
     modeling.prepare(spark, sf0001, k=None)
     assert read and not any("game_frames" in path for path in read)
+
+
+def test_counting_labels_reads_labels_only(spark, sf0001):
+    """The fits share one stored table, and what needs a single column of it reads no other."""
+    table = modeling.prepare(spark, sf0001).table
+    plan = table.where("fold <> 1").groupBy("label").count()._jdf.queryExecution().executedPlan().toString()
+    assert "event_time" not in plan and "ReadSchema: struct<label:int,fold:int>" in plan
+
+
+def test_fewer_large_fits_run_side_by_side():
+    assert [validation.fits_at_once(rows) for rows in (0, 5_000_000, 30_000_000, 10**9)] == [4, 4, 2, 1]
