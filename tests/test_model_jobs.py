@@ -172,3 +172,12 @@ def test_counting_labels_reads_labels_only(spark, sf0001):
 
 def test_fewer_large_fits_run_side_by_side():
     assert [validation.fits_at_once(rows) for rows in (0, 5_000_000, 30_000_000, 10**9)] == [4, 4, 2, 1]
+
+
+def test_depths_are_scored_in_one_pass(spark, sf0001, monkeypatch):
+    def fail(*_, **__):
+        raise AssertionError("the held-out frames were read once for a single depth")
+
+    monkeypatch.setattr(model_jobs.metrics, "accuracy", fail)
+    found = model_jobs.tree_depth_search(spark, sf0001, depths=(1, 2)).collect()
+    assert [r.max_depth for r in found if r.best] and all(0 < r.mean_accuracy <= 1 for r in found)
