@@ -23,6 +23,9 @@ from ..operators import features, quality
 from ..sources import frames as frame_source
 from . import sinks
 
+#: Longest method, in bytes, that Spark generates for a stream's rows before it splits the code by column.
+METHOD_BYTES = 4000
+
 
 def frame_stream(spark: SparkSession, source_dir: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,9 +43,20 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
 
 
 def start(writer, checkpoint_dir: str, path: str | None = None):
-    """Start a query that processes what has landed so far and then stops."""
+    """Start a query that processes what has landed so far and then stops.
+
+    Frames have so many columns that one generated method for a whole row keeps
+    the JVM from compiling it for a long time, or for good. The query runs with
+    code split by column instead; the caller's session keeps its own setting.
+    """
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-    return writer.start(path) if path else writer.start()
+    conf, limit = SparkSession.active().conf, "spark.sql.codegen.hugeMethodLimit"
+    before = conf.get(limit)
+    conf.set(limit, str(min(METHOD_BYTES, int(before))))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        conf.set(limit, before)
 
 
 def dedup_frames(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from rarecast.streaming import activity, alerts
+from rarecast.streaming import frames as frame_stream
 
 START = dt.datetime(2026, 3, 1)
 FRAME = "frame_id bigint, match_id int, event_id int, frame_ts timestamp_ntz, arrived_at timestamp_ntz, ball_pos_y double, ball_vel_x double, ball_vel_y double, ball_vel_z double"
@@ -63,3 +64,13 @@ def test_touches_find_frames_that_come_later(spark, tmp_path):
     land(spark, frames, [(3, 10, 9, 0.0), (4, 12, 9, 0.0), (6, 12, 9, 0.0)])
     run()
     assert found() == {1: (3, 6, 5.0, 5.0, 0.0), 2: (5, None, None, None, None), 3: (None,) * 5}
+
+
+def test_streams_split_the_code_for_wide_rows(spark, tmp_path):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(limit)
+    land(spark, f"{tmp_path}/landing", [(1, 0, 1, 0.0), (2, 1, 1, 0.0)])
+    stream = frame_stream.frame_stream(spark, f"{tmp_path}/landing")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append((int(batch.sparkSession.conf.get(limit)), batch.count())))
+    frame_stream.start(writer, f"{tmp_path}/checkpoint").awaitTermination()
+    assert seen == [(frame_stream.METHOD_BYTES, 2)] and spark.conf.get(limit) == before
