@@ -14,6 +14,8 @@ large deployment use the RocksDB state store provider
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +25,7 @@ from ..operators import features, quality
 from ..sources import frames as frame_source
 from . import sinks
 
-#: Longest method, in bytes, that Spark generates for a stream's rows before it splits the code by column.
+#: Longest method, in bytes, that Spark generates for a frame's row before it splits the code by column.
 METHOD_BYTES = 4000
 
 
@@ -42,23 +44,29 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
     return frame_source.nan_to_null(stream).dropDuplicates([preset.FRAME_KEY])
 
 
-def start(writer, checkpoint_dir: str, path: str | None = None):
-    """Start a query that processes what has landed so far and then stops.
+@contextmanager
+def code_by_column():
+    """Queries started inside run with code split by column; the caller's session keeps its own setting.
 
     Frames have so many columns that one generated method for a whole row keeps
-    the JVM from compiling it for a long time, or for good. The query runs with
-    code split by column instead; the caller's session keeps its own setting.
+    the JVM from compiling it for a long time, or for good.
     """
-    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
     conf, limit = SparkSession.active().conf, "spark.sql.codegen.hugeMethodLimit"
     before = conf.get(limit)
     conf.set(limit, str(min(METHOD_BYTES, int(before))))
     try:
-        return writer.start(path) if path else writer.start()
+        yield
     finally:
         conf.set(limit, before)
 
 
+def start(writer, checkpoint_dir: str, path: str | None = None):
+    """Start a query that processes what has landed so far and then stops."""
+    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+    with code_by_column():
+        return writer.start(path) if path else writer.start()
+
+
 def dedup_frames(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                  max_files_per_trigger: int | None = None) -> None:
     """Append each frame once, with every column, to the parquet table at ``out_dir``."""
