@@ -99,4 +99,8 @@ def pressure_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 def read_alerts(spark: SparkSession, out_dir: str, ended: bool = False) -> DataFrame:
     """All alerts so far; if the stream has ended, also those of frames that were still waiting for late ones."""
     alerts = sinks.read_epochs(spark, f"{out_dir}/alerts").drop("epoch")
-    return alerts.unionByName(follow_spells(sinks.latest_epoch(spark, f"{out_dir}/waiting"))[0]) if ended else alerts
+    if not ended:
+        return alerts
+    # The newest batch may have left no frame waiting; every batch has a clock.
+    newest = sinks.read_epochs(spark, f"{out_dir}/clock").agg(F.max("epoch")).first()[0]
+    return alerts.unionByName(follow_spells(spark.read.parquet(f"{out_dir}/waiting/epoch={newest}"))[0])

@@ -74,3 +74,15 @@ def test_streams_split_the_code_for_wide_rows(spark, tmp_path):
     writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append((int(batch.sparkSession.conf.get(limit)), batch.count())))
     frame_stream.start(writer, f"{tmp_path}/checkpoint").awaitTermination()
     assert seen == [(frame_stream.METHOD_BYTES, 2)] and spark.conf.get(limit) == before
+
+
+def test_an_alert_is_raised_once_if_no_frame_waits_at_the_end(spark, tmp_path):
+    out = str(tmp_path)
+    frames = [(1, 1, at(2 * i), i, "A", None, None) for i in range(4)]
+    waiting = spark.createDataFrame(frames, "match_id long, event_id long, frame_ts timestamp_ntz, frame_id long, side string, " + alerts.OPEN)
+    raised = alerts.follow_spells(waiting)[0]
+    for epoch, (found, left) in enumerate([(raised.limit(0), waiting), (raised, waiting.limit(0))]):
+        found.write.parquet(f"{out}/alerts/epoch={epoch}")
+        left.write.parquet(f"{out}/waiting/epoch={epoch}")
+        spark.createDataFrame([(START,)], "clock timestamp_ntz").write.parquet(f"{out}/clock/epoch={epoch}")
+    assert alerts.read_alerts(spark, out, ended=True).count() == 1
